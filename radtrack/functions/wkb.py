@@ -124,3 +124,15 @@ def with_point(df: DataFrame, location: str = "location") -> DataFrame:
 def hex_to_double(hex_be: Column) -> Column:
     """IEEE-754 double from 16 big-endian hex digits; NULL for NaN and infinities."""
     return _bits_to_double(F.conv(hex_be, 16, -10).cast("long"))
+
+
+def rows_where(df: DataFrame, flag: str) -> DataFrame:
+    """Rows of ``df`` whose boolean column ``flag`` is true, as a generator step.
+
+    A plain ``where`` on a decoded flag is pushed below the staged
+    projections, and Catalyst then inlines every intermediate column into
+    the filter, which multiplies the decode's size.  Selecting through
+    ``explode`` (one element when the flag is true, none otherwise) keeps the
+    decode staged and computed once per row.
+    """
+    return df.withColumn("__keep", F.explode(F.when(F.col(flag), F.array(F.lit(True))))).drop("__keep")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from radtrack.functions import geodesy
 from radtrack.functions.text import parse_day, parse_device_id, parse_double, present
-from radtrack.functions.wkb import with_point
+from radtrack.functions.wkb import rows_where, with_point
 
 MOVING = "Moving"
 STATIONARY = "Stationary"
@@ -91,8 +91,9 @@ def with_position(df: DataFrame) -> DataFrame:
 def split_valid_locations(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows with a decodable point, the others tagged ``reason='bad_location'``)."""
     decoded = with_position(df)
-    good = decoded.where(F.col("location_valid")).drop("location_valid")
-    bad = decoded.where(~F.col("location_valid")).drop("location_valid", "latitude", "longitude") \
+    good = rows_where(decoded, "location_valid").drop("location_valid")
+    bad = rows_where(decoded.withColumn("__bad", ~F.col("location_valid")), "__bad") \
+        .drop("__bad", "location_valid", "latitude", "longitude") \
         .withColumn("reason", F.lit("bad_location"))
     return good, bad
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from radtrack.functions.wkb import with_point
+from radtrack.functions.wkb import rows_where, with_point
 from radtrack.operators.extract import ORIGIN
 
 ORIGIN_TS = dt.datetime.combine(ORIGIN, dt.time())
@@ -27,6 +27,11 @@ def _origin() -> Column:
     return F.lit(ORIGIN_TS).cast("timestamp_ntz")
 
 
+def micros(c: str) -> Column:
+    """Microseconds since the epoch of a zone-less timestamp (the session zone is UTC)."""
+    return F.unix_micros(F.col(c).cast("timestamp"))
+
+
 def has_value(c: str = "value") -> Column:
     return F.col(c).isNotNull() & ~F.isnan(F.col(c))
 
@@ -52,7 +57,8 @@ def with_quarantine_reason(df: DataFrame) -> DataFrame:
 
 def quarantined(df: DataFrame) -> DataFrame:
     """Readings with a reason: id, device_id, reason."""
-    return with_quarantine_reason(df).where(F.col("reason").isNotNull()).select("id", "device_id", "reason")
+    flagged = with_quarantine_reason(df).withColumn("__bad", F.col("reason").isNotNull())
+    return rows_where(flagged, "__bad").select("id", "device_id", "reason")
 
 
 def first_upload_per_id(df: DataFrame) -> DataFrame:
@@ -141,7 +147,7 @@ def multi_unit_days(df: DataFrame) -> DataFrame:
 
 
 def late_uploads(df: DataFrame, max_lag_days: int = 7) -> DataFrame:
-    lag = F.unix_timestamp("uploaded_at") - F.unix_timestamp("captured_at")
+    lag = F.floor((micros("uploaded_at") - micros("captured_at")) / 1_000_000)
     return df.where(F.col("captured_at").isNotNull() & F.col("uploaded_at").isNotNull()) \
         .withColumn("lag_seconds", lag.cast("long")) \
         .where(F.col("uploaded_at") > F.col("captured_at") + F.expr(f"INTERVAL {int(max_lag_days)} DAYS")) \
@@ -219,7 +225,7 @@ def approx_distinct_devices_daily(df: DataFrame, lg_k: int = 14) -> DataFrame:
 def grid_monthly_average(df: DataFrame, unit: str = "cpm", cell_deg: float = 0.1) -> DataFrame:
     """Count-rate readings per 0.1-degree cell and month."""
     usable = df.where((F.col("unit") == unit) & has_value()).select("location", "captured_at", "device_id", "value")
-    cells = with_point(usable).where(F.col("location_valid"))
+    cells = rows_where(with_point(usable), "location_valid")
     scale = 1.0 / cell_deg
     cells = cells.select(
         F.floor(F.col("latitude") * scale).cast("int").alias("lat_index"),
@@ -258,13 +264,12 @@ def device_sessions(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
     of a device (window per device and hour), then the hour-local sessions,
     at most a few per hour, are chained per device.
     """
-    gap = gap_minutes * 60
+    gap = gap_minutes * 60 * 1_000_000
     usable = df.where(F.col("device_id").isNotNull() & F.col("captured_at").isNotNull()) \
         .select("device_id", "captured_at", has_value().alias("__valued")) \
         .withColumn("__hour", F.date_trunc("hour", F.col("captured_at")).cast("timestamp_ntz"))
     w1 = Window.partitionBy("device_id", "__hour").orderBy("captured_at")
-    t = F.unix_timestamp("captured_at")
-    starts = usable.withColumn("__new", F.coalesce(t - F.unix_timestamp(F.lag("captured_at").over(w1)) > gap,
+    starts = usable.withColumn("__new", F.coalesce(micros("captured_at") - F.lag(micros("captured_at")).over(w1) > gap,
                                                    F.lit(True)).cast("int"))
     starts = starts.withColumn("__local", F.sum("__new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
     local = starts.groupBy("device_id", "__hour", "__local").agg(
@@ -272,7 +277,7 @@ def device_sessions(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.count(F.lit(1)).alias("readings"), F.count_if("__valued").alias("valued"))
     w2 = Window.partitionBy("device_id").orderBy("s")
     chained = local.withColumn(
-        "__new", F.coalesce(F.unix_timestamp("s") - F.unix_timestamp(F.lag("e").over(w2)) > gap,
+        "__new", F.coalesce(micros("s") - F.lag(micros("e")).over(w2) > gap,
                             F.lit(True)).cast("int"))
     chained = chained.withColumn("__sid", F.sum("__new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
     return chained.groupBy("device_id", "__sid").agg(
@@ -307,5 +312,5 @@ def stream_watermarks(df: DataFrame, lateness_days: int = 3) -> DataFrame:
 def late_stream_rows(df: DataFrame, lateness_days: int = 3) -> DataFrame:
     marked = stream_watermarks(df, lateness_days)
     late = marked.where(F.col("captured_at") < F.col("watermark"))
-    lag_days = F.floor((F.unix_timestamp("watermark") - F.unix_timestamp("captured_at")) / 86400).cast("long")
+    lag_days = F.floor((micros("watermark") - micros("captured_at")) / 86_400_000_000).cast("long")
     return late.select("id", "device_id", "captured_at", "uploaded_at", "watermark", lag_days.alias("lag_days"))
