@@ -395,3 +395,16 @@ def device_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_late_readings(spark: SparkSession, folder: str) -> DataFrame:
     return readings.late_stream_rows(tables.measurements(spark, folder))
+
+
+def daily_average_on_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily averages of readings that arrive within three days of the stream's progress.
+
+    Each reading's watermark (three days before the latest plausible capture
+    time among the readings uploaded before it) comes from a bucketed prefix
+    scan in upload order; late readings and readings without an upload time
+    are dropped before averaging.
+    """
+    marked = readings.stream_watermarks(tables.measurements(spark, folder))
+    on_time = marked.where(F.col("watermark").isNull() | (F.col("captured_at") >= F.col("watermark")))
+    return extract.daily_average(extract.extractable(on_time))

@@ -123,3 +123,18 @@ def replace_table(spark: SparkSession, df: DataFrame, target: str, fmt: str = "p
     if not fs.rename(stg, tgt):
         raise OSError(f"could not move {staging} to {target}")
     return previous
+
+
+CHUNK_FILE_SCHEMA = T.StructType([T.StructField(h, T.StringType()) for h in CHUNK_HEADERS])
+
+
+def read_chunk_csv_stream(spark: SparkSession, folder: str, files_per_batch: int = 10) -> DataFrame:
+    """Chunk CSV files arriving in ``folder`` as a stream of text rows with ``source_file``."""
+    df = (spark.readStream.schema(CHUNK_FILE_SCHEMA)
+          .option("header", True).option("escape", '"').option("emptyValue", "").option("nullValue", None)
+          .option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", "*.csv*")
+          .csv(folder))
+    return df.select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
+        *[F.col(f"`{h}`").alias(c) for h, c in _CHUNK_HEADER_TO_COLUMN.items()],
+    )
