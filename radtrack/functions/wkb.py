@@ -31,13 +31,21 @@ def _c(name: str) -> Column:
     return F.col(_P + name)
 
 
-def _byte_swap(hex_text: Column, n_bytes: int) -> Column:
-    """Reverse the byte pairs of an ``n_bytes`` long hex string."""
-    return F.concat(*[F.substring(hex_text, 2 * i + 1, 2) for i in reversed(range(n_bytes))])
+def _swap32(v: Column) -> Column:
+    """Reverse the four bytes of an unsigned 32-bit value held in a long."""
+    return (F.shiftleft(v.bitwiseAND(F.lit(0xFF)), 24)
+            .bitwiseOR(F.shiftleft(v.bitwiseAND(F.lit(0xFF00)), 8))
+            .bitwiseOR(F.shiftright(v, 8).bitwiseAND(F.lit(0xFF00)))
+            .bitwiseOR(F.shiftright(v, 24).bitwiseAND(F.lit(0xFF))))
 
 
-def _ordered(raw: Column, little: Column, n_bytes: int) -> Column:
-    return F.when(little, _byte_swap(raw, n_bytes)).otherwise(raw)
+# Byte masks of the three exchange steps that reverse the bytes of a 64-bit word.
+_SWAP_STEPS = ((8, 0x00FF00FF00FF00FF), (16, 0x0000FFFF0000FFFF), (32, 0x00000000FFFFFFFF))
+
+
+def _swap64_step(v: Column, shift: int, mask: int) -> Column:
+    m = F.lit(mask - (1 << 64) if mask >= 1 << 63 else mask)
+    return F.shiftrightunsigned(v, shift).bitwiseAND(m).bitwiseOR(F.shiftleft(v.bitwiseAND(m), shift))
 
 
 def _bits_to_double(bits: Column) -> Column:
@@ -69,9 +77,13 @@ def with_point(df: DataFrame, location: str = "location") -> DataFrame:
         F.substring(_c("h"), 1, 2).alias(_P + "order"),
     )
     little = _c("order") == "01"
-    s3 = s2.select(
+    s3a = s2.select(
         *keep, _c("h"), _c("hex"), _c("order"), little.alias(_P + "little"),
-        F.conv(_ordered(F.substring(_c("h"), 3, 8), little, 4), 16, 10).cast("long").alias(_P + "type"),
+        F.conv(F.substring(_c("h"), 3, 8), 16, 10).cast("long").alias(_P + "type_raw"),
+    )
+    s3 = s3a.select(
+        *keep, _c("h"), _c("hex"), _c("order"), _c("little"),
+        F.when(_c("little"), _swap32(_c("type_raw"))).otherwise(_c("type_raw")).alias(_P + "type"),
     )
     t = _c("type")
     base = t.bitwiseAND(F.lit(0x1FFFFFFF))
@@ -90,16 +102,25 @@ def with_point(df: DataFrame, location: str = "location") -> DataFrame:
     s5 = s4.select(
         *keep, _c("little"), _c("z"), _c("srid_flag"),
         F.coalesce(shaped, F.lit(False)).alias(_P + "shaped"),
-        _ordered(_c("h").substr(_c("header") + 1, F.lit(16)), _c("little"), 8).alias(_P + "xh"),
-        _ordered(_c("h").substr(_c("header") + 17, F.lit(16)), _c("little"), 8).alias(_P + "yh"),
-        _ordered(F.substring(_c("h"), 11, 8), _c("little"), 4).alias(_P + "sh"),
+        _c("h").substr(_c("header") + 1, F.lit(16)).alias(_P + "xh"),
+        _c("h").substr(_c("header") + 17, F.lit(16)).alias(_P + "yh"),
+        F.substring(_c("h"), 11, 8).alias(_P + "sh"),
     )
     s6 = s5.select(
         *keep, _c("little"), _c("z"), _c("srid_flag"), _c("shaped"),
         F.when(_c("shaped"), F.conv(_c("xh"), 16, -10).cast("long")).alias(_P + "xb"),
         F.when(_c("shaped"), F.conv(_c("yh"), 16, -10).cast("long")).alias(_P + "yb"),
-        F.when(_c("shaped") & _c("srid_flag"), F.conv(_c("sh"), 16, 10).cast("long")).alias(_P + "sb"),
+        F.when(_c("shaped") & _c("srid_flag"), F.conv(_c("sh"), 16, 10).cast("long")).alias(_P + "sr"),
     )
+    # Little-endian words arrive byte-reversed: swap them back with bit operations,
+    # one staged step at a time.
+    common = [*keep, _c("little"), _c("z"), _c("srid_flag"), _c("shaped")]
+    s6 = s6.select(*common, _c("xb"), _c("yb"),
+                   F.when(_c("little"), _swap32(_c("sr"))).otherwise(_c("sr")).alias(_P + "sb"))
+    for shift, mask in _SWAP_STEPS:
+        s6 = s6.select(*common, _c("sb"),
+                       F.when(_c("little"), _swap64_step(_c("xb"), shift, mask)).otherwise(_c("xb")).alias(_P + "xb"),
+                       F.when(_c("little"), _swap64_step(_c("yb"), shift, mask)).otherwise(_c("yb")).alias(_P + "yb"))
     s7 = s6.select(
         *keep, _c("little"), _c("z"), _c("srid_flag"), _c("shaped"), _c("sb"),
         _bits_to_double(_c("xb")).alias(_P + "x"), _bits_to_double(_c("yb")).alias(_P + "y"),
