@@ -408,3 +408,9 @@ def daily_average_on_time(spark: SparkSession, folder: str) -> DataFrame:
     marked = readings.stream_watermarks(tables.measurements(spark, folder))
     on_time = marked.where(F.col("watermark").isNull() | (F.col("captured_at") >= F.col("watermark")))
     return extract.daily_average(extract.extractable(on_time))
+
+
+def site_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device-day position with the site it belongs to (chains of steps of at most 20 m)."""
+    from radtrack.operators.sites import site_clusters as clusters
+    return clusters(spark, tables.device_days(spark, folder))
