@@ -156,3 +156,32 @@ def resolved_elevations(cache: DataFrame, replies: DataFrame | None) -> DataFram
     if replies is None:
         return cache_resolved(cache)
     return merged_elevations(cache, replies)
+
+
+REPLY_SCHEMA = "request_id long, latitude double, longitude double, status_code int, body string, requested_at timestamp_ntz"
+
+
+def request_elevations(keys: DataFrame, fetch, concurrency: int = 8) -> DataFrame:
+    """Ask the elevation service once per coordinate of ``keys``; return the replies as a table.
+
+    ``fetch(latitude, longitude) -> (status_code, body)`` performs one
+    request (with its own timeout and retries); it runs on executors inside
+    ``mapInPandas``, ``concurrency`` tasks at a time at most.  The replies
+    carry the requested coordinates, so they join back bit for bit.  Store
+    the result before using it: recomputing it would ask again.
+    """
+    import datetime as _dt
+
+    import pandas as pd
+
+    def ask(batches):
+        for pdf in batches:
+            out = []
+            for lat, lon, rid in zip(pdf["latitude"], pdf["longitude"], pdf["request_id"]):
+                status, body = fetch(float(lat), float(lon))
+                out.append((int(rid), float(lat), float(lon), int(status), body, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)))
+            yield pd.DataFrame(out, columns=["request_id", "latitude", "longitude", "status_code", "body",
+                                             "requested_at"])
+
+    distinct = keys.select(*COORD).distinct().withColumn("request_id", F.xxhash64(*COORD))
+    return distinct.repartition(concurrency).mapInPandas(ask, REPLY_SCHEMA)

@@ -414,3 +414,10 @@ def site_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each device-day position with the site it belongs to (chains of steps of at most 20 m)."""
     from radtrack.operators.sites import site_clusters as clusters
     return clusters(spark, tables.device_days(spark, folder))
+
+
+def unresolved_height_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Heights for coordinates nobody resolved, estimated from resolved coordinates nearby."""
+    from radtrack.operators.height_model import estimate_unresolved
+    return estimate_unresolved(tables.device_days(spark, folder), tables.elevation_cache(spark, folder),
+                               tables.elevation_replies(spark, folder))

@@ -170,3 +170,22 @@ def test_raw_status_thresholds_and_first_row(spark):
            for r in trajectory.raw_movement_status(df).collect()}
     assert [got[(1, d)] for d in days] == ["Stationary", "Stationary", "Moving", "Stationary", "Stationary"]
     assert got[(2, days[0])] == "Stationary"
+
+
+def test_request_elevations_asks_each_coordinate_once(spark):
+    asked = spark.sparkContext.accumulator(0)
+
+    def fake_fetch(lat, lon):
+        # A made-up service: fails for one coordinate, answers the others.
+        asked.add(1)
+        if lat < 0:
+            return 503, ""
+        return 200, '{"results":[{"elevation":%s}],"status":"OK"}' % (lat + lon)
+
+    keys = spark.createDataFrame([(35.0, 139.0), (35.0, 139.0), (-1.0, 2.0), (1.5, 2.25)],
+                                 "latitude double, longitude double")
+    replies = elevation.request_elevations(keys, fake_fetch, concurrency=2).cache()
+    assert replies.count() == 3
+    table = {(r["latitude"], r["longitude"]): r["elevation"] for r in elevation.elevation_table(replies).collect()}
+    assert table == {(35.0, 139.0): 174.0, (1.5, 2.25): 3.75}
+    assert asked.value == 3
