@@ -121,13 +121,17 @@ def daily_average(df: DataFrame, extra_keys: list[str] | None = None) -> DataFra
     device holding a large share of the readings ships one partial row per
     task and group, not its raw readings.
     """
-    keys = list(extra_keys or []) + DAILY_KEYS
-    clean = nan_to_null(df, "height", "value").withColumn("measurement_day", F.to_date("captured_at"))
-    return clean.groupBy(*keys).agg(
+    keys = list(extra_keys or []) + [k if k != "height" else "__height" for k in DAILY_KEYS]
+    clean = nan_to_null(df, "height", "value").withColumn("measurement_day", F.to_date("captured_at")) \
+        .withColumn("__height", F.col("height"))
+    # Grouping treats -0.0 and 0.0 as one height; the output keeps the readings' own value.
+    out = clean.groupBy(*keys).agg(
+        F.min("height").alias("height"),
         F.avg("value").alias("average_value"),
         F.count(F.lit(1)).alias("readings"),
         F.count("value").alias("valued"),
     )
+    return out.select(*(list(extra_keys or []) + DAILY_KEYS), "average_value", "readings", "valued")
 
 
 def export_text(df: DataFrame, value: str = "value") -> DataFrame:
