@@ -61,6 +61,16 @@ def quarantined(df: DataFrame) -> DataFrame:
     return rows_where(flagged, "__bad").select("id", "device_id", "reason")
 
 
+def usable(df: DataFrame) -> DataFrame:
+    """Readings without a quarantine reason, columns unchanged.
+
+    Selects through ``rows_where``: a plain ``where`` on the reason would be
+    pushed below the point decode and inline all of it.
+    """
+    flagged = with_quarantine_reason(df).withColumn("__ok", F.col("reason").isNull())
+    return rows_where(flagged, "__ok").select(*df.columns)
+
+
 def first_upload_per_id(df: DataFrame) -> DataFrame:
     """One row per reading id: the earliest upload, NULL upload last, ties by the reading's fields.
 

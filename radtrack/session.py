@@ -18,12 +18,16 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Driver heap for sessions this module starts; plans of the larger jobs need more than the default.
+DRIVER_MEMORY = "4g"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName("radtrack")
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf.setdefault("spark.driver.memory", DRIVER_MEMORY)
     conf.update(extra)
     for key, value in conf.items():
         builder = builder.config(key, value)
