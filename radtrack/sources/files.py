@@ -138,3 +138,55 @@ def read_chunk_csv_stream(spark: SparkSession, folder: str, files_per_batch: int
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
         *[F.col(f"`{h}`").alias(c) for h, c in _CHUNK_HEADER_TO_COLUMN.items()],
     )
+
+
+# Typed columns of a device-day CSV, by header; any other column passes through as text.
+DEVICE_DAY_CSV_TYPES = {
+    "Device ID": ("device_id", "bigint"), "Measurement Day": ("measurement_day", "date"),
+    "Unit": ("unit", "string"), "Latitude": ("latitude", "double"), "Longitude": ("longitude", "double"),
+    "Height": ("height", "double"), "Average Value": ("average_value", "double"), "Status": ("status", "string"),
+}
+
+
+def read_device_days_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a device-day CSV with its header; known columns are typed, empty fields are NULL.
+
+    Only Latitude, Longitude and Height are required; other columns are kept
+    under their header names as text.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    missing = [h for h in ("Latitude", "Longitude", "Height") if h not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks columns {missing}")
+    out = []
+    for c in raw.columns:
+        if c in DEVICE_DAY_CSV_TYPES:
+            name, kind = DEVICE_DAY_CSV_TYPES[c]
+            out.append(F.col(f"`{c}`").try_cast(kind).alias(name))
+        else:
+            out.append(F.col(f"`{c}`"))
+    return raw.select(*out)
+
+
+def device_days_to_csv_columns(df: DataFrame) -> DataFrame:
+    """Rename typed device-day columns back to their CSV headers."""
+    back = {name: header for header, (name, _) in DEVICE_DAY_CSV_TYPES.items()}
+    return df.select(*[F.col(f"`{c}`").alias(back.get(c, c)) for c in df.columns])
+
+
+def replace_csv_table(spark: SparkSession, df: DataFrame, target: str) -> str:
+    """Replace the CSV table at ``target`` with ``df`` (header row, no index), old version kept aside."""
+    staging = f"{target.rstrip('/')}.new-{uuid.uuid4().hex[:8]}"
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("emptyValue", "").option("nullValue", "").csv(staging))
+    fs, tgt = _fs(spark, target)
+    _, stg = _fs(spark, staging)
+    previous = ""
+    if fs.exists(tgt):
+        previous = f"{target.rstrip('/')}.old-{uuid.uuid4().hex[:8]}"
+        _, old = _fs(spark, previous)
+        if not fs.rename(tgt, old):
+            raise OSError(f"could not move {target} aside")
+    if not fs.rename(stg, tgt):
+        raise OSError(f"could not move {staging} to {target}")
+    return previous

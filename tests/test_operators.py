@@ -189,3 +189,18 @@ def test_request_elevations_asks_each_coordinate_once(spark):
     table = {(r["latitude"], r["longitude"]): r["elevation"] for r in elevation.elevation_table(replies).collect()}
     assert table == {(35.0, 139.0): 174.0, (1.5, 2.25): 3.75}
     assert asked.value == 3
+
+
+def test_backfill_csv_table_rewrites_in_place(spark, tmp_path):
+    from radtrack.plans import pipelines
+    path = str(tmp_path / "days.csv")
+    rows = [("1", "2024-01-01", "cpm", "35.0", "139.0", "", "1.5", "Stationary", "keep me"),
+            ("2", "2024-01-02", "", "35.1", "139.1", "0.0", "", "Moving", "")]
+    header = ["Device ID", "Measurement Day", "Unit", "Latitude", "Longitude", "Height", "Average Value",
+              "Status", "Note"]
+    spark.createDataFrame(rows, header).coalesce(1).write.option("header", True).csv(path)
+    cache = spark.createDataFrame([(35.0, 139.0, 7.25, dt.datetime(2020, 1, 1))],
+                                  "latitude double, longitude double, elevation double, resolved_at timestamp_ntz")
+    out = pipelines.backfill_csv_table(spark, path, cache, None, str(tmp_path / "lookup"))
+    got = sorted((r["device_id"], r["height"], r["Note"]) for r in out.collect())
+    assert got == [(1, 7.25, "keep me"), (2, 0.0, None)]
