@@ -8,9 +8,16 @@ Two forms are provided:
   movement threshold exactly in practice.
 * ``geodesic_m``: Vincenty's inverse formula (Survey Review 23(176), 1975),
   iterated a fixed number of times inside ``aggregate`` so it is evaluated in
-  the JVM.  It is used wherever metres are reported.  Where the iteration has
-  not converged (nearly antipodal points) the spherical great-circle distance
-  on the authalic radius is returned instead.
+  the JVM.  Higher-order functions are interpreted rather than compiled, so
+  this form is only for rare rows: the movement threshold calls it lazily for
+  the few steps the chord cannot decide.
+* ``geodesic_m_batch``: the same formula vectorised over Arrow batches with
+  NumPy in a pandas UDF, for reporting metres on every row (step distances,
+  distance travelled, site links).  It is one to two orders of magnitude
+  faster than the interpreted form on bulk rows.
+
+Where the iteration has not converged (nearly antipodal points) both forms
+return the spherical great-circle distance on the authalic radius instead.
 """
 
 from __future__ import annotations
@@ -113,3 +120,73 @@ def geodesic_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column
     return F.when(known, F.when(same, F.lit(0.0)).otherwise(F.coalesce(vincenty, fallback)))
 
 
+
+
+def _vincenty_udf():
+    """Pandas UDF computing Vincenty's inverse on whole batches.
+
+    Everything the workers need is defined inside this function, so it is
+    shipped by value and the workers need not import this package.
+    """
+    import numpy as np
+    import pandas as pd
+
+    a, f, b, radius = WGS84_A, WGS84_F, WGS84_B, AUTHALIC_RADIUS
+    iterations, tolerance = VINCENTY_ITERATIONS, VINCENTY_TOLERANCE
+    ep2 = (a * a - b * b) / (b * b)
+
+    def metres(lat1, lon1, lat2, lon2):
+        u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
+        u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
+        su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+        dlon = np.radians(lon2 - lon1)
+        big_l = np.arctan2(np.sin(dlon), np.cos(dlon))
+        lam = big_l.copy()
+        delta = np.ones_like(lam)
+        ss = np.zeros_like(lam)
+        cs = np.ones_like(lam)
+        sigma = np.zeros_like(lam)
+        ca2 = np.ones_like(lam)
+        c2sm = np.zeros_like(lam)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            for _ in range(iterations):
+                sl, cl = np.sin(lam), np.cos(lam)
+                ss = np.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
+                cs = su1 * su2 + cu1 * cu2 * cl
+                sigma = np.arctan2(ss, cs)
+                sin_alpha = np.where(ss == 0, 0.0, cu1 * cu2 * sl / np.where(ss == 0, 1.0, ss))
+                ca2 = 1.0 - sin_alpha * sin_alpha
+                c2sm = np.where(ca2 == 0, 0.0, cs - 2 * su1 * su2 / np.where(ca2 == 0, 1.0, ca2))
+                c = f / 16 * ca2 * (4 + f * (4 - 3 * ca2))
+                new_lam = big_l + (1 - c) * f * sin_alpha * (
+                    sigma + c * ss * (c2sm + c * cs * (-1 + 2 * c2sm * c2sm)))
+                delta = np.abs(new_lam - lam)
+                lam = new_lam
+                # Converged rows stay at their fixed point; stop once no row still moves.
+                if not np.any(delta > tolerance):
+                    break
+            u2sq = ca2 * ep2
+            big_a = 1 + u2sq / 16384 * (4096 + u2sq * (-768 + u2sq * (320 - 175 * u2sq)))
+            big_b = u2sq / 1024 * (256 + u2sq * (-128 + u2sq * (74 - 47 * u2sq)))
+            d_sigma = big_b * ss * (c2sm + big_b / 4 * (
+                cs * (-1 + 2 * c2sm * c2sm) - big_b / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))
+            s = b * big_a * (sigma - d_sigma)
+            p1, p2 = np.radians(lat1), np.radians(lat2)
+            h = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
+            fallback = 2 * radius * np.arcsin(np.sqrt(np.minimum(1.0, h)))
+        out = np.where(ss == 0, 0.0, np.where(delta <= tolerance, s, fallback))
+        out = np.where((lat1 == lat2) & (lon1 == lon2), 0.0, out)
+        # NaN marks a missing input; it is returned as NULL.
+        return np.where(np.isnan(lat1) | np.isnan(lon1) | np.isnan(lat2) | np.isnan(lon2), np.nan, out)
+
+    def batch(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+        cols = [x.to_numpy(dtype="float64", na_value=np.nan) for x in (lat1, lon1, lat2, lon2)]
+        return pd.Series(metres(*cols))
+
+    return F.pandas_udf(batch, "double")
+
+
+def geodesic_m_batch(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Geodesic distance in metres on WGS-84, vectorised; NULL if any input is NULL."""
+    known = lat1.isNotNull() & lon1.isNotNull() & lat2.isNotNull() & lon2.isNotNull()
+    return F.when(known, _vincenty_udf()(lat1, lon1, lat2, lon2))
