@@ -85,15 +85,40 @@ def components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_roun
     return labels
 
 
-def site_clusters(spark: SparkSession, device_days: DataFrame, link_m: float = LINK_M) -> DataFrame:
-    """Each distinct device-day row with a position, with its site's first day, rows and days."""
+def _site_rows(spark: SparkSession, device_days: DataFrame, link_m: float) -> DataFrame:
+    """Distinct device-day rows with a position, each tagged with its site ``label``."""
     rows = device_days.distinct().where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     positions = rows.select("device_id", "latitude", "longitude").distinct()
     nodes = positions.withColumn("node", F.monotonically_increasing_id()).checkpoint()
     labels = components(spark, nodes, position_links(nodes, link_m))
-    tagged = rows.join(nodes, ["device_id", "latitude", "longitude"]).join(labels, "node")
+    return rows.join(nodes, ["device_id", "latitude", "longitude"]).join(labels, "node")
+
+
+def site_clusters(spark: SparkSession, device_days: DataFrame, link_m: float = LINK_M) -> DataFrame:
+    """Each distinct device-day row with a position, with its site's first day, rows and days."""
+    tagged = _site_rows(spark, device_days, link_m)
     per_site = tagged.groupBy("label").agg(
         F.min("measurement_day").alias("site_first_day"), F.count(F.lit(1)).alias("site_rows"),
         F.count_distinct("measurement_day").alias("site_days"))
     return tagged.join(per_site, "label").select(
         "device_id", "measurement_day", "latitude", "longitude", "site_first_day", "site_rows", "site_days")
+
+
+def site_dwell(spark: SparkSession, device_days: DataFrame, link_m: float = LINK_M) -> DataFrame:
+    """One row per site: where it was first seen, its first and last day, days present and rows.
+
+    A site is named by the device and its first-seen position (earliest day,
+    then smallest latitude and longitude), which does not depend on how node
+    ids were assigned.  Rows are distinct device-day rows with a position.
+    """
+    tagged = _site_rows(spark, device_days, link_m)
+    first = F.min(F.struct("measurement_day", "latitude", "longitude"))
+    return tagged.groupBy("device_id", "label").agg(
+        first.alias("first_seen"), F.max("measurement_day").alias("site_last_day"),
+        F.count_distinct("measurement_day").alias("site_days"), F.count(F.lit(1)).alias("site_rows"),
+        F.count_distinct("latitude", "longitude").alias("site_positions"),
+    ).select(
+        "device_id", F.col("first_seen.latitude").alias("site_latitude"),
+        F.col("first_seen.longitude").alias("site_longitude"),
+        F.col("first_seen.measurement_day").alias("site_first_day"), "site_last_day", "site_days",
+        "site_rows", "site_positions")

@@ -416,6 +416,12 @@ def site_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters(spark, tables.device_days(spark, folder))
 
 
+def site_dwell_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site: first and last day, days present, rows and positions, for fixed-station upkeep."""
+    from radtrack.operators.sites import site_dwell
+    return site_dwell(spark, tables.device_days(spark, folder))
+
+
 def unresolved_height_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Heights for coordinates nobody resolved, estimated from resolved coordinates nearby."""
     from radtrack.operators.height_model import estimate_unresolved

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from radtrack.operators.sites import site_clusters
+from radtrack.operators.sites import site_clusters, site_dwell
 
 A, F_ = 6378137.0, 1 / 298.257223563
 
@@ -37,7 +37,7 @@ def vincenty(lat1, lon1, lat2, lon2):
     return b * ka * (sigma - ds)
 
 
-def brute_sites(rows):
+def brute_groups(rows):
     rows = sorted(set(r for r in rows if r[2] is not None and r[3] is not None))
     parent = list(range(len(rows)))
 
@@ -54,8 +54,12 @@ def brute_sites(rows):
     groups = {}
     for i, r in enumerate(rows):
         groups.setdefault(find(i), []).append(r)
+    return list(groups.values())
+
+
+def brute_sites(rows):
     out = set()
-    for members in groups.values():
+    for members in brute_groups(rows):
         first = min(m[1] for m in members)
         days = len({m[1] for m in members})
         for m in members:
@@ -63,7 +67,7 @@ def brute_sites(rows):
     return out
 
 
-def test_sites_match_pairwise_components(spark):
+def sample_rows():
     d0 = dt.date(2024, 1, 1)
     rows = []
     # A chain of 19 m steps (one site), then a jump of 25 m (a new site).
@@ -75,9 +79,30 @@ def test_sites_match_pairwise_components(spark):
     rows += [(2, d0, -16.5, 179.99995), (2, d0 + dt.timedelta(days=1), -16.5, -179.99995),
              (2, d0 + dt.timedelta(days=2), -16.5, 179.99995), (2, d0 + dt.timedelta(days=2), -16.5, 179.99995),
              (3, d0, None, None), (3, d0 + dt.timedelta(days=1), 89.99999, 10.0),
-             (3, d0 + dt.timedelta(days=2), 89.99999, -170.0), (4, d0, 35.0, 139.0)]
+             (3, d0 + dt.timedelta(days=2), 89.99999, -170.0), (4, d0, 35.0, 139.0),
+             # A second stay at the first site of device 1, days later.
+             (1, d0 + dt.timedelta(days=20), 35.0, 139.0)]
+    return rows
+
+
+def sample_frame(spark, rows):
     full = [(dev, day, la, lo, None, 1.0, "cpm", "Stationary") for dev, day, la, lo in rows]
-    df = spark.createDataFrame(full, "device_id long, measurement_day date, latitude double, longitude double, "
-                                     "height double, average_value double, unit string, status string")
-    got = {tuple(r) for r in site_clusters(spark, df).collect()}
+    return spark.createDataFrame(full, "device_id long, measurement_day date, latitude double, longitude double, "
+                                       "height double, average_value double, unit string, status string")
+
+
+def test_sites_match_pairwise_components(spark):
+    rows = sample_rows()
+    got = {tuple(r) for r in site_clusters(spark, sample_frame(spark, rows)).collect()}
     assert got == brute_sites(rows)
+
+
+def test_site_dwell_matches_pairwise_components(spark):
+    rows = sample_rows()
+    want = set()
+    for members in brute_groups(rows):
+        first = min((m[1], m[2], m[3]) for m in members)
+        want.add((members[0][0], first[1], first[2], first[0], max(m[1] for m in members),
+                  len({m[1] for m in members}), len(members), len({(m[2], m[3]) for m in members})))
+    got = {tuple(r) for r in site_dwell(spark, sample_frame(spark, rows)).collect()}
+    assert got == want
