@@ -33,6 +33,8 @@ from radtrack.sources.tables import read_table
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Different pieces whose tokens a task remembers.
 CACHED_PIECES = 400_000
+#: Bytes up to which pieces are merged side by side.
+SHORT_PIECE = 32
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 #: Characters with the Unicode property White_Space.
@@ -85,21 +87,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    parts = [piece[k:k + 1] for k in range(len(piece))]
-    none = len(ranks) + 1
-    while len(parts) > 1:
-        pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
-        best = min(pairs)
-        if best == none:
-            break
-        k = pairs.index(best)
-        parts[k:k + 2] = [parts[k] + parts[k + 1]]
-    return [ranks[p] for p in parts]
-
-
 def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same merges with a heap, whose time hardly grows faster than the piece."""
+    """Merge one piece with a heap, whose time hardly grows faster than the piece."""
     n = len(piece)
     end, before = list(range(1, n + 1)), list(range(-1, n))
     heap: list[tuple[int, int, int]] = []
@@ -129,6 +118,54 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
+class _ShortMerges:
+    """Merges many short pieces side by side: in each step every piece merges its best pair, the leftmost of equals."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.none = len(ranks) + 1
+        self.single = np.array([ranks[bytes([b])] for b in range(256)])
+        keys, values = [], []
+        for token, rank in ranks.items():
+            for k in range(1, len(token)):
+                left, right = ranks.get(token[:k]), ranks.get(token[k:])
+                if left is not None and right is not None:
+                    keys.append(left << 32 | right)
+                    values.append(rank)
+        order = np.argsort(keys)
+        self.keys, self.values = np.array(keys)[order], np.array(values)[order]
+        self.double = self._rank(self.single[:, None], self.single)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.values[at], self.none)
+
+    def __call__(self, pieces: list[bytes]) -> list[list[int]]:
+        out: list[list[int]] = [[]] * len(pieces)
+        width = max(map(len, pieces)) + 1
+        octets = np.frombuffer(b"".join([p.ljust(width, b"\0") for p in pieces]), np.uint8).reshape(-1, width)
+        parts = self.single[octets]
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        own, column = np.arange(len(pieces)), np.arange(width)
+        pairs = np.where(column[:-1] < sizes[:, None] - 1, self.double[octets[:, :-1], octets[:, 1:]], self.none)
+        while len(own):
+            at = pairs.argmin(axis=1)
+            rank = pairs[np.arange(len(own)), at]
+            done = rank == self.none
+            for k, tokens, size in zip(own[done].tolist(), parts[done].tolist(), sizes[done].tolist()):
+                out[k] = tokens[:size]
+            own, parts, pairs, sizes, at, rank = (x[~done] for x in (own, parts, pairs, sizes, at, rank))
+            row = np.arange(len(own))
+            parts[row, at] = rank
+            parts = np.take_along_axis(parts, np.minimum(column + (column > at[:, None]), width - 1), 1)
+            pairs = np.take_along_axis(pairs, np.minimum(column[:-1] + (column[:-1] >= at[:, None]), width - 2), 1)
+            sizes = sizes - 1
+            pairs[row, at] = np.where(at < sizes - 1, self._rank(rank, parts[row, at + 1]), self.none)
+            left = np.flatnonzero(at)
+            pairs[left, at[left] - 1] = self._rank(parts[left, at[left] - 1], rank[left])
+        return out
+
+
 @dataclass
 class Encoded:
     """Tokens of several texts in a row, where each text's begin, and each token's first byte in its text."""
@@ -147,19 +184,20 @@ class Tokenizer:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.lengths = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens))
+        self.merge_short = _ShortMerges(ranks)
         self.known: dict[bytes, list[int]] = {}
 
-    def _merged(self, piece: bytes) -> list[int]:
-        found = self.known.get(piece)
-        if found is None:
-            rank = self.ranks.get(piece)
-            merge = _merge_short if len(piece) < 100 else _merge_long
-            found = [rank] if rank is not None else merge(piece, self.ranks)
-            if len(self.known) >= CACHED_PIECES:
-                self.known.clear()
-            if len(piece) < 100:
-                self.known[piece] = found
-        return found
+    def _merged(self, pieces: list[bytes]) -> list[list[int]]:
+        if len(self.known) + len(pieces) > CACHED_PIECES:
+            self.known.clear()
+        known = self.known
+        new = [p for p in pieces if p not in known]
+        whole = {p: [self.ranks[p]] for p in new if p in self.ranks}
+        short = sorted((p for p in new if p not in whole and len(p) <= SHORT_PIECE), key=len)
+        known.update(whole)
+        for k in range(0, len(short), 4096):
+            known.update(zip(short[k:k + 4096], self.merge_short(short[k:k + 4096])))
+        return [known[p] if p in known else _merge_long(p, self.ranks) for p in pieces]
 
     def piece_counts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[int]], np.ndarray]:
         """For all texts in a row: first character and number of tokens of each piece, the pieces' codes
@@ -176,7 +214,7 @@ class Tokenizer:
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts),
                                        [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
-        merged = [self._merged(p) for p in coded.dictionary.to_pylist()]
+        merged = self._merged(coded.dictionary.to_pylist())
         codes = coded.indices.to_numpy()
         counts = np.fromiter(map(len, merged), np.int64, len(merged))[codes]
         return starts, counts, codes, merged, np.searchsorted(starts, first)

@@ -49,9 +49,8 @@ def test_encodes_as_the_library(ranks_path, library):
 
 def test_long_and_short_merges_agree(ranks_path):
     ranks, rng = bpe.read_ranks(ranks_path), random.Random(1)
-    for _ in range(300):
-        piece = bytes(rng.choice(b"aabeinrst\xc3\xa9") for _ in range(rng.randrange(2, 40)))
-        assert bpe._merge_long(piece, ranks) == bpe._merge_short(piece, ranks)
+    pieces = [bytes(rng.choice(b"aabeinrst\xc3\xa9") for _ in range(rng.randrange(1, 33))) for _ in range(500)]
+    assert bpe._ShortMerges(ranks)(pieces) == [bpe._merge_long(piece, ranks) for piece in pieces]
 
 
 def test_table_round_trip(spark, documents, ranks_path, library):
