@@ -147,10 +147,12 @@ def _pack(rows: pa.RecordBatch, window: int, group: int, frequent: np.ndarray, b
     kept = np.flatnonzero(keep)
     kept = kept[np.argsort(bucket[kept], kind="stable")]
     cuts = np.flatnonzero(np.diff(bucket[kept], prepend=-1))
-    squeeze = zstandard.ZstdCompressor(level=1).compress
+    squeeze = zstandard.ZstdCompressor(level=5).compress
     for own in np.split(kept, cuts[1:]) if len(kept) else []:
-        head = np.concatenate([[len(own)], ids[doc[own]], copies[doc[own]], (begins - offset)[own]]).astype("<i8")
-        packed.append(squeeze(head.tobytes() + b"\n".join([texts[k] for k in own.tolist()]) + b"\n"))
+        head = np.concatenate([ids[doc[own]], copies[doc[own]], (begins - offset)[own]]).astype("<i8")
+        # Bytes of equal weight stand together, since the upper ones are mostly zero.
+        planes = head.view(np.uint8).reshape(-1, 8).T.tobytes()
+        packed.append(squeeze(len(own).to_bytes(8, "little") + planes + b"\n".join([texts[k] for k in own.tolist()]) + b"\n"))
     filler = np.zeros(len(cuts), np.int64)
     out["bucket"].append(bucket[kept][cuts])
     for name in ("doc_id", "copy", "begin", "end"):
@@ -177,8 +179,9 @@ def _repeated_in_bucket(blobs: list[bytes], window: int) -> pa.Table:
     heads, bodies = [], []
     for blob in blobs:
         raw = zstandard.ZstdDecompressor().decompress(blob)
-        n = int(np.frombuffer(raw, "<i8", 1)[0])
-        heads.append(np.frombuffer(raw, "<i8", 3 * n, 8).reshape(3, n))
+        n = int.from_bytes(raw[:8], "little")
+        planes = np.frombuffer(raw, np.uint8, 24 * n, 8).reshape(8, 3 * n)
+        heads.append(np.ascontiguousarray(planes.T).view("<i8").reshape(3, n))
         bodies.append(raw[8 + 24 * n:])
     ids, copies, begins = np.concatenate(heads, axis=1)
     body = b"".join(bodies)
