@@ -1,40 +1,34 @@
-"""Distances on the WGS-84 ellipsoid as Spark column expressions.
-
-Two forms are provided:
-
-* ``chord_m``: the straight-line distance between two surface points on the
-  ellipsoid.  It is plain arithmetic (whole-stage codegen) and within 1e-8 m
-  of the geodesic for steps below a kilometre, so it decides the 20 m
-  movement threshold exactly in practice.
-* ``geodesic_m``: Vincenty's inverse formula (Survey Review 23(176), 1975),
-  iterated a fixed number of times inside ``aggregate`` so it is evaluated in
-  the JVM.  Higher-order functions are interpreted rather than compiled, so
-  this form is only for rare rows: the movement threshold calls it lazily for
-  the few steps the chord cannot decide.
-* ``geodesic_m_batch``: the same formula vectorised over Arrow batches with
-  NumPy in a pandas UDF, for reporting metres on every row (step distances,
-  distance travelled, site links).  It is one to two orders of magnitude
-  faster than the interpreted form on bulk rows.
-
-Where the iteration has not converged (nearly antipodal points) both forms
-return the spherical great-circle distance on the authalic radius instead.
+"""Distances on the WGS-84 ellipsoid.
+
+* ``chord_m``: the straight line between two surface points, plain arithmetic
+  that Spark compiles.
+* ``short_geodesic_m``: the distance along the surface of a step whose chord
+  is known.  Its error stays below a micrometre up to a kilometre and below a
+  millimetre up to 20 km, so thresholds on steps are decided with it.
+* ``geodesic_m``: the shortest distance between any two points, on Arrow
+  batches with NumPy, for reports in metres.  Vincenty's inverse formula
+  (Survey Review 23(176), 1975) settles for all but nearly antipodal points.
+  For those, the direction in which the geodesic leaves is found by bisection.
 """
 
 from __future__ import annotations
 
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # WGS-84 ellipsoid: semi-major axis (m) and flattening.
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = WGS84_A * (1 - WGS84_F)
 WGS84_E2 = WGS84_F * (2 - WGS84_F)
-AUTHALIC_RADIUS = 6371007.181
+MEAN_RADIUS = 6371008.8
 
-VINCENTY_ITERATIONS = 40
-VINCENTY_TOLERANCE = 1e-12
+_SECOND_E2 = WGS84_E2 / (1 - WGS84_E2)
+# Points and weights that integrate over a geodesic to full double precision.
+_POINTS, _WEIGHTS = np.polynomial.legendre.leggauss(16)
 
 
 def _ecef(lat: Column, lon: Column):
@@ -56,137 +50,81 @@ def chord_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     return F.sqrt((x1 - x2) * (x1 - x2) + (y1 - y2) * (y1 - y2) + (z1 - z2) * (z1 - z2))
 
 
-def great_circle_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dp = p2 - p1
-    dl = F.radians(lon2 - lon1)
-    h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * AUTHALIC_RADIUS) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
-
+def short_geodesic_m(chord: Column) -> Column:
+    """Distance along the surface in metres of a step with this chord; for long steps it is too small."""
+    return chord + chord * chord * chord / (24 * MEAN_RADIUS ** 2)
 
-def geodesic_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Geodesic distance in metres on WGS-84 (Vincenty inverse), NULL if any input is NULL."""
-    f = F.lit(WGS84_F)
-    u1 = F.atan(F.lit(1 - WGS84_F) * F.tan(F.radians(lat1)))
-    u2 = F.atan(F.lit(1 - WGS84_F) * F.tan(F.radians(lat2)))
-    # Longitude difference folded into [-pi, pi] so antimeridian steps are short.
-    dlon = F.radians(lon2 - lon1)
-    big_l = F.atan2(F.sin(dlon), F.cos(dlon))
-    start = F.struct(
-        F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"),
-        F.sin(u2).alias("su2"), F.cos(u2).alias("cu2"),
-        big_l.alias("L"), big_l.alias("lam"), F.lit(1.0).alias("delta"),
-        F.lit(0.0).alias("ss"), F.lit(1.0).alias("cs"), F.lit(0.0).alias("sigma"),
-        F.lit(1.0).alias("ca2"), F.lit(0.0).alias("c2sm"),
-    )
 
-    def step(acc: Column, _: Column) -> Column:
-        su1, cu1, su2, cu2 = acc["su1"], acc["cu1"], acc["su2"], acc["cu2"]
-        lam = acc["lam"]
-        sl, cl = F.sin(lam), F.cos(lam)
-        ss = F.sqrt(F.pow(cu2 * sl, 2) + F.pow(cu1 * su2 - su1 * cu2 * cl, 2))
+def _vincenty(u1: np.ndarray, u2: np.ndarray, lon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distances from reduced latitudes and longitude differences, and which of them have settled."""
+    f = WGS84_F
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = lon
+    for _ in range(20):
+        sl, cl = np.sin(lam), np.cos(lam)
+        ss = np.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
         cs = su1 * su2 + cu1 * cu2 * cl
-        sigma = F.atan2(ss, cs)
-        sin_alpha = F.when(ss == 0, F.lit(0.0)).otherwise(cu1 * cu2 * sl / F.when(ss == 0, 1.0).otherwise(ss))
-        ca2 = F.lit(1.0) - sin_alpha * sin_alpha
-        c2sm = F.when(ca2 == 0, F.lit(0.0)).otherwise(cs - 2 * su1 * su2 / F.when(ca2 == 0, 1.0).otherwise(ca2))
+        sigma = np.arctan2(ss, cs)
+        sin_alpha = cu1 * cu2 * sl / np.where(ss == 0, 1, ss)
+        ca2 = 1 - sin_alpha ** 2
+        c2sm = cs - 2 * su1 * su2 / np.where(ca2 == 0, 1, ca2)
         c = f / 16 * ca2 * (4 + f * (4 - 3 * ca2))
-        new_lam = acc["L"] + (1 - c) * f * sin_alpha * (
-            sigma + c * ss * (c2sm + c * cs * (-1 + 2 * c2sm * c2sm))
-        )
-        return F.struct(
-            su1.alias("su1"), cu1.alias("cu1"), su2.alias("su2"), cu2.alias("cu2"),
-            acc["L"].alias("L"), new_lam.alias("lam"), F.abs(new_lam - lam).alias("delta"),
-            ss.alias("ss"), cs.alias("cs"), sigma.alias("sigma"),
-            ca2.alias("ca2"), c2sm.alias("c2sm"),
-        )
-
-    def finish(acc: Column) -> Column:
-        b = F.lit(WGS84_B)
-        u2sq = acc["ca2"] * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
-        big_a = 1 + u2sq / 16384 * (4096 + u2sq * (-768 + u2sq * (320 - 175 * u2sq)))
-        big_b = u2sq / 1024 * (256 + u2sq * (-128 + u2sq * (74 - 47 * u2sq)))
-        ss, cs, c2sm = acc["ss"], acc["cs"], acc["c2sm"]
-        d_sigma = big_b * ss * (c2sm + big_b / 4 * (
-            cs * (-1 + 2 * c2sm * c2sm) - big_b / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)
-        ))
-        s = b * big_a * (acc["sigma"] - d_sigma)
-        return F.when(acc["ss"] == 0, F.lit(0.0)).when(acc["delta"] <= VINCENTY_TOLERANCE, s)
-
-    vincenty = F.aggregate(F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), start, step, finish)
-    fallback = great_circle_m(lat1, lon1, lat2, lon2)
-    known = lat1.isNotNull() & lon1.isNotNull() & lat2.isNotNull() & lon2.isNotNull()
-    same = (lat1 == lat2) & (lon1 == lon2)
-    return F.when(known, F.when(same, F.lit(0.0)).otherwise(F.coalesce(vincenty, fallback)))
-
-
-
-
-def _vincenty_udf():
-    """Pandas UDF computing Vincenty's inverse on whole batches.
-
-    Everything the workers need is defined inside this function, so it is
-    shipped by value and the workers need not import this package.
-    """
-    import numpy as np
-    import pandas as pd
-
-    a, f, b, radius = WGS84_A, WGS84_F, WGS84_B, AUTHALIC_RADIUS
-    iterations, tolerance = VINCENTY_ITERATIONS, VINCENTY_TOLERANCE
-    ep2 = (a * a - b * b) / (b * b)
-
-    def metres(lat1, lon1, lat2, lon2):
-        u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
-        u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
-        su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
-        dlon = np.radians(lon2 - lon1)
-        big_l = np.arctan2(np.sin(dlon), np.cos(dlon))
-        lam = big_l.copy()
-        delta = np.ones_like(lam)
-        ss = np.zeros_like(lam)
-        cs = np.ones_like(lam)
-        sigma = np.zeros_like(lam)
-        ca2 = np.ones_like(lam)
-        c2sm = np.zeros_like(lam)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            for _ in range(iterations):
-                sl, cl = np.sin(lam), np.cos(lam)
-                ss = np.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
-                cs = su1 * su2 + cu1 * cu2 * cl
-                sigma = np.arctan2(ss, cs)
-                sin_alpha = np.where(ss == 0, 0.0, cu1 * cu2 * sl / np.where(ss == 0, 1.0, ss))
-                ca2 = 1.0 - sin_alpha * sin_alpha
-                c2sm = np.where(ca2 == 0, 0.0, cs - 2 * su1 * su2 / np.where(ca2 == 0, 1.0, ca2))
-                c = f / 16 * ca2 * (4 + f * (4 - 3 * ca2))
-                new_lam = big_l + (1 - c) * f * sin_alpha * (
-                    sigma + c * ss * (c2sm + c * cs * (-1 + 2 * c2sm * c2sm)))
-                delta = np.abs(new_lam - lam)
-                lam = new_lam
-                # Converged rows stay at their fixed point; stop once no row still moves.
-                if not np.any(delta > tolerance):
-                    break
-            u2sq = ca2 * ep2
-            big_a = 1 + u2sq / 16384 * (4096 + u2sq * (-768 + u2sq * (320 - 175 * u2sq)))
-            big_b = u2sq / 1024 * (256 + u2sq * (-128 + u2sq * (74 - 47 * u2sq)))
-            d_sigma = big_b * ss * (c2sm + big_b / 4 * (
-                cs * (-1 + 2 * c2sm * c2sm) - big_b / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))
-            s = b * big_a * (sigma - d_sigma)
-            p1, p2 = np.radians(lat1), np.radians(lat2)
-            h = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
-            fallback = 2 * radius * np.arcsin(np.sqrt(np.minimum(1.0, h)))
-        out = np.where(ss == 0, 0.0, np.where(delta <= tolerance, s, fallback))
-        out = np.where((lat1 == lat2) & (lon1 == lon2), 0.0, out)
-        # NaN marks a missing input; it is returned as NULL.
-        return np.where(np.isnan(lat1) | np.isnan(lon1) | np.isnan(lat2) | np.isnan(lon2), np.nan, out)
-
-    def batch(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
-        cols = [x.to_numpy(dtype="float64", na_value=np.nan) for x in (lat1, lon1, lat2, lon2)]
-        return pd.Series(metres(*cols))
-
-    return F.pandas_udf(batch, "double")
-
-
-def geodesic_m_batch(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Geodesic distance in metres on WGS-84, vectorised; NULL if any input is NULL."""
+        before = lam
+        lam = lon + (1 - c) * f * sin_alpha * (sigma + c * ss * (c2sm + c * cs * (2 * c2sm ** 2 - 1)))
+        settled = np.abs(lam - before) <= 1e-12
+        if settled.all():
+            break
+    k2 = ca2 * _SECOND_E2
+    big_a = 1 + k2 / 16384 * (4096 + k2 * (-768 + k2 * (320 - 175 * k2)))
+    big_b = k2 / 1024 * (256 + k2 * (-128 + k2 * (74 - 47 * k2)))
+    shift = big_b * ss * (c2sm + big_b / 4 * (
+        cs * (2 * c2sm ** 2 - 1) - big_b / 6 * c2sm * (4 * ss ** 2 - 3) * (4 * c2sm ** 2 - 3)))
+    return WGS84_B * big_a * (sigma - shift), settled & (lam <= np.pi) & ((ss > 0) | (cs > 0))
+
+
+def _leaving(u1: np.ndarray, u2: np.ndarray, azimuth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Longitude difference and length of the geodesic that leaves latitude u1 at this azimuth and ends at u2."""
+    at_equator = np.sin(azimuth) * np.cos(u1)
+    north1 = np.cos(azimuth) * np.cos(u1)
+    north2 = np.sqrt(np.maximum(north1 ** 2 + np.cos(u2) ** 2 - np.cos(u1) ** 2, 0))
+    sigma1, sigma2 = np.arctan2(np.sin(u1), north1), np.arctan2(np.sin(u2), north2)
+    omega1, omega2 = (np.arctan2(at_equator * np.sin(u), north) for u, north in ((u1, north1), (u2, north2)))
+    half = (sigma2 - sigma1) / 2
+    along = (sigma1 + half)[:, None] + half[:, None] * _POINTS
+    root = np.sqrt(1 + (_SECOND_E2 * (1 - at_equator ** 2))[:, None] * np.sin(along) ** 2)
+    less = WGS84_F * at_equator * half * ((2 - WGS84_F) / (1 + (1 - WGS84_F) * root) @ _WEIGHTS)
+    return omega2 - omega1 - less, WGS84_B * half * (root @ _WEIGHTS)
+
+
+def _by_bisection(u1: np.ndarray, u2: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """Distances of nearly antipodal points. Starts from the one farther from the equator, turned south."""
+    swap = np.abs(u1) < np.abs(u2)
+    u1, u2 = np.where(swap, u2, u1), np.where(swap, u1, u2)
+    u1, u2 = -np.abs(u1), np.where(u1 > 0, -u2, u2)
+    low, high = np.zeros(len(u1)), np.full(len(u1), np.pi)
+    for _ in range(60):  # halves the interval down to the last bit
+        middle = (low + high) / 2
+        short = _leaving(u1, u2, middle)[0] < lon
+        low, high = np.where(short, middle, low), np.where(short, high, middle)
+    return _leaving(u1, u2, high)[1]
+
+
+def geodesic_metres(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """Shortest distances in metres between points in degrees; NaN where a coordinate is NaN."""
+    u1, u2 = (np.arctan((1 - WGS84_F) * np.tan(np.radians(lat))) for lat in (lat1, lat2))
+    turn = np.radians(lon2 - lon1)
+    lon = np.abs(np.arctan2(np.sin(turn), np.cos(turn)))
+    out, settled = _vincenty(u1, u2, lon)
+    rest = np.flatnonzero(~settled & ~np.isnan(u1 + u2 + lon))
+    out[rest] = _by_bisection(u1[rest], u2[rest], lon[rest])
+    return out
+
+
+def _batch(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+    return pd.Series(geodesic_metres(*(c.to_numpy("float64", na_value=np.nan) for c in (lat1, lon1, lat2, lon2))))
+
+
+def geodesic_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Shortest distance in metres along the ellipsoid between any two points, NULL if a coordinate is NULL."""
     known = lat1.isNotNull() & lon1.isNotNull() & lat2.isNotNull() & lon2.isNotNull()
-    return F.when(known, _vincenty_udf()(lat1, lon1, lat2, lon2))
+    return F.when(known, F.pandas_udf(_batch, DoubleType())(lat1, lon1, lat2, lon2))

@@ -10,7 +10,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "null", "NULL", "NaN", "nan", "None")
 
 # A plain or scientific decimal number, optionally signed; blanks around it allowed.
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-_PLAIN = r"^\s*([+-]?)(\d*)(\.\d*)?\s*$"
+_PARTS = r"^\s*([+-]?)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\s*$"
 _INFINITE = r"^\s*[+-]?(inf|infinity)\s*$"
 _ISO_DAY = r"^\d{4}-\d{2}-\d{2}$"
 
@@ -32,18 +32,25 @@ def is_infinite_text(c: Column) -> Column:
 def parse_device_id(c: Column) -> Column:
     """Integer id from text: a finite decimal number truncated toward zero, else NULL.
 
-    ``'7.0'`` and ``'7.9'`` give 7, ``'-3.5'`` gives -3.  Values outside the
-    64-bit range, infinities and other text give NULL.  Plain decimals are
-    truncated textually so long fractions cannot round up.
+    ``'7.0'`` and ``'7.9'`` give 7, ``'-3.5'`` gives -3, ``'1.29e1'`` gives 12.
+    Values outside the 64-bit range, infinities and other text give NULL.  The
+    text itself is cut at the decimal point, so long fractions cannot round up.
     """
     text = present(c)
-    plain = text.rlike(_PLAIN) & text.rlike(_NUMBER)
-    sign = F.regexp_extract(text, _PLAIN, 1)
-    digits = F.regexp_extract(text, _PLAIN, 2)
-    whole = F.when(digits == "", F.lit("0")).otherwise(digits)
-    from_plain = F.concat(sign, whole).try_cast("long")
-    from_scientific = text.try_cast("decimal(38,6)").try_cast("long")
-    return F.when(plain, from_plain).when(text.rlike(_NUMBER), from_scientific)
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _PARTS, k) for k in range(1, 5))
+    digits = F.concat(whole, fraction)
+    # An exponent too long for an integer is beyond any digits that a text can hold.
+    shift = F.when(exponent == "", 0).otherwise(F.coalesce(
+        exponent.try_cast("int"), F.when(exponent.startswith("-"), -10 ** 9).otherwise(10 ** 9)))
+    # Forty zeros more already leave the 64-bit range, unless all digits are zeros.
+    point = F.least(F.length(whole).cast("long") + shift, F.length(digits).cast("long") + 40).cast("int")
+    kept = F.when(point <= 0, "0").otherwise(F.rpad(digits, point, F.lit("0")))
+    return F.when(text.rlike(_NUMBER), F.concat(sign, kept).try_cast("long"))
+
+
+def is_finite_number(c: Column) -> Column:
+    """Whether a text is a decimal number that a double can hold; NULL for NULL."""
+    return c.rlike(_NUMBER) & F.coalesce(F.abs(c.try_cast("double")) < float("inf"), F.lit(False))
 
 
 def parse_double(c: Column) -> Column:
@@ -82,14 +89,19 @@ def shortest_decimal(x: Column) -> Column:
     """Shortest text that reads back as the same double, always with a decimal point.
 
     Java's ``Double.toString`` gives the digits; values it writes in
-    scientific notation are expanded to plain notation.  NULL and NaN give NULL.
+    scientific notation are expanded to plain notation, with all their digits.
+    NULL and NaN give NULL.
     """
     java = x.cast("string")
-    expanded = F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
-    expanded = F.when(expanded.endswith("."), F.concat(expanded, F.lit("0"))).otherwise(expanded)
+    sign, whole, fraction, exponent = (F.regexp_extract(java, _PARTS, k) for k in range(1, 5))
+    digits = F.concat(whole, F.regexp_replace(fraction, "^0$", ""))
+    point = F.length(whole) + exponent.try_cast("int")
+    below_one = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    rest = F.substring(digits, point + 1, F.length(digits))
+    above_one = F.concat(F.rpad(digits, point, F.lit("0")), F.lit("."), F.when(rest == "", "0").otherwise(rest))
     return (
         F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string"))
-        .when(java.contains("E") & expanded.isNotNull(), expanded)
+        .when(java.contains("E"), F.concat(sign, F.when(point <= 0, below_one).otherwise(above_one)))
         .otherwise(java)
     )
 

@@ -140,21 +140,10 @@ def with_previous(df: DataFrame, w: Window) -> DataFrame:
 def exceeds(move_m: float) -> Column:
     """Whether the step from the previous position is longer than ``move_m`` metres.
 
-    Needs the staged straight-line distance in ``__chord``.
-
-    The straight chord through the ellipsoid never exceeds the geodesic and
-    falls short of it by about s^3 / 24R^2, so the chord decides every step
-    clearly away from the threshold; the iterative geodesic is evaluated only
-    inside that narrow band.  NULL when a coordinate is unknown.
+    Needs the staged straight-line distance in ``__chord``.  NULL when a
+    coordinate is unknown.
     """
-    lat1, lon1, lat2, lon2 = (F.col(c) for c in ("prev_latitude", "prev_longitude", "latitude", "longitude"))
-    chord = F.col("__chord")
-    band = move_m ** 3 / (24 * geodesy.WGS84_B ** 2) * 4 + 1e-6
-    return (
-        F.when(chord > move_m, F.lit(True))
-        .when(chord < move_m - band, F.lit(False))
-        .otherwise(geodesy.geodesic_m(lat1, lon1, lat2, lon2) > move_m)
-    )
+    return geodesy.short_geodesic_m(F.col("__chord")) > move_m
 
 
 def raw_status(df: DataFrame, w: Window, move_m: float = MOVE_M, height_m: float = HEIGHT_M) -> DataFrame:

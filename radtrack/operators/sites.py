@@ -10,13 +10,9 @@ is at most ``link_m``; a site is a connected component of that relation.
   geodesic, so two linked positions always lie in the same or neighbouring
   cells (27 in all).  This holds near the poles and across the antimeridian,
   and only positions in neighbouring cells are ever compared.
-* Candidates are confirmed with the geodesic (the chord settles all but a
-  narrow band around the threshold).
-* Components are found by iterated min-label propagation with pointer
-  jumping: each round a node takes the smallest label among itself and its
-  neighbours, then the label of that label.  Labels are checkpointed to the
-  session's checkpoint folder every round, which cuts the lineage and lets a
-  lost executor resume from the last round.
+* Candidates are confirmed with their distance along the surface.
+* Components are found in rounds that end when nothing changes, so chains of
+  any length become one site.
 """
 
 from __future__ import annotations
@@ -27,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radtrack.functions import geodesy
-from radtrack.session import shared_dir
+from radtrack.operators.components import connected_components
+from radtrack.session import fresh_path
 
 LINK_M = 20.0
-MAX_ROUNDS = 64
 
 
 def _ecef_cells(df: DataFrame, cell_m: float) -> DataFrame:
@@ -57,41 +53,19 @@ def position_links(nodes: DataFrame, link_m: float = LINK_M) -> DataFrame:
     pairs = probe.join(target, ["device_id", "cx", "cy", "cz"]).where(F.col("src") < F.col("dst"))
     lat1, lon1, lat2, lon2 = (F.col(c) for c in ("lat1", "lon1", "lat2", "lon2"))
     pairs = pairs.withColumn("__chord", geodesy.chord_m(lat1, lon1, lat2, lon2))
-    band = link_m ** 3 / (24 * geodesy.WGS84_B ** 2) * 4 + 1e-6
-    linked = (F.col("__chord") <= link_m - band) | (
-        (F.col("__chord") <= link_m) & (geodesy.geodesic_m(lat1, lon1, lat2, lon2) <= link_m))
-    return pairs.where(linked).select("src", "dst")
-
-
-def components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label): the smallest node id of each node's connected component."""
-    shared_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        seen = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("nb"))
-        hooked = labels.join(seen.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nb", "label")).alias("label"))
-        jumped = hooked.alias("a").join(hooked.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-            .alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    return pairs.where(geodesy.short_geodesic_m(F.col("__chord")) <= link_m).select("src", "dst")
 
 
 def _site_rows(spark: SparkSession, device_days: DataFrame, link_m: float) -> DataFrame:
     """Distinct device-day rows with a position, each tagged with its site ``label``."""
     rows = device_days.distinct().where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     positions = rows.select("device_id", "latitude", "longitude").distinct()
-    nodes = positions.withColumn("node", F.monotonically_increasing_id()).checkpoint()
-    labels = components(spark, nodes, position_links(nodes, link_m))
-    return rows.join(nodes, ["device_id", "latitude", "longitude"]).join(labels, "node")
+    path = fresh_path(spark, "positions")
+    positions.withColumn("node", F.monotonically_increasing_id()).write.parquet(path)  # from here on, ids are fixed
+    nodes = spark.read.parquet(path)
+    parts = connected_components(spark, position_links(nodes, link_m))
+    labels = nodes.join(parts, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+    return rows.join(labels, ["device_id", "latitude", "longitude"])
 
 
 def site_clusters(spark: SparkSession, device_days: DataFrame, link_m: float = LINK_M) -> DataFrame:

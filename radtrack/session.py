@@ -45,14 +45,17 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share, as named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage and is only read.  Where it
-    is unset (a local session, a test) a fresh local folder is created and
-    recorded in the session so later calls agree.
+    On a cluster this setting names shared storage and is only read; without
+    it a job would write where other machines cannot read, so that is an
+    error.  In a local session a fresh local folder is created and recorded in
+    the session so later calls agree.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         path = tempfile.mkdtemp(prefix="radtrack-")
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
