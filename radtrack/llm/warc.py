@@ -156,8 +156,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     fields = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "stated_digest", "payload"]
     simple = parsed.join(records.where("whole").select("id"), "id", "left_semi").select(fields)
     # Records whose payload holds openings come in several pieces, which are put together again.
-    cut = records.where("NOT whole").select(F.col("id").alias("owner"))
-    joined = pieces.join(records.select("id", "owner").join(cut, "owner", "left_semi"), "id") \
+    # They are written first, so that their number is known: where few records are cut, no piece is shuffled.
+    cut = fresh_path(spark, "cut")
+    records.select("id", "owner").join(records.where("NOT whole").select(F.col("id").alias("owner")), "owner", "left_semi") \
+        .write.parquet(cut)
+    joined = pieces.join(spark.read.parquet(cut), "id") \
         .groupBy("owner").agg(F.sort_array(F.collect_list(F.struct("block_start", "id", "value"))).alias("parts"), F.first("file").alias("file")) \
         .select("file", F.lit(0).alias("block_start"), F.col("owner").alias("id"), F.array_join("parts.value", OPENING).alias("value"))
     found = simple.unionByName(_parsed(joined).select(fields))
