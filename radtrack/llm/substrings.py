@@ -139,7 +139,9 @@ def _pack(rows: pa.RecordBatch, window: int, group: int, frequent: np.ndarray, b
         keep[k] = not repeats[k]
     offset = words.first[doc]
     again = _ranges((begins - offset)[repeats], (ends - offset)[repeats], doc[repeats])
-    out = {"bucket": [(copies[again[2]].astype(np.uint64) % np.uint64(buckets)).astype(np.int64)],
+    # These ranges only pass through, so the many copies of one text spread over all buckets.
+    spread = (ids[again[2]].astype(np.uint64) * _MIX ^ copies[again[2]].astype(np.uint64)) * _MIX_AGAIN >> np.uint64(20)
+    out = {"bucket": [(spread % np.uint64(buckets)).astype(np.int64)],
            "doc_id": [ids[again[2]]], "copy": [copies[again[2]]], "begin": [again[0]], "end": [again[1]]}
     packed: list[bytes | None] = [None] * len(again[0])
 
