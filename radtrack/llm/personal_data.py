@@ -136,19 +136,23 @@ def _scan(docs: DataFrame) -> DataFrame:
 
 def credible_patterns(spark: SparkSession, scanned: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """(pattern) that mark identifiers, scored over the whole corpus from the known ones."""
-    path = fresh_path(spark, "patterns")
+    def stored(table: DataFrame) -> DataFrame:
+        """Joins between stored tables can split a frequent pattern over many tasks."""
+        path = fresh_path(spark, "patterns")
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
     uses = scanned.select(F.inline("counts")).groupBy("pattern").agg(F.sum("uses").alias("uses"))
-    edges = scanned.select(F.inline("found")).groupBy("pattern", "identifier").agg(
-        F.count(F.lit(1)).alias("n"), F.max("known").alias("known"))
+    edges = stored(scanned.select(F.inline("found")).groupBy("pattern", "identifier").agg(
+        F.count(F.lit(1)).alias("n"), F.max("known").alias("known")))
     # A pattern that has introduced few different identifiers can't qualify in any round.
     enough = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("different")) \
         .where(F.col("different") >= FEWEST_IDENTIFIERS)
-    edges.join(enough, "pattern").join(uses, "pattern").write.parquet(path)
-    edges = spark.read.parquet(path)
+    edges = stored(edges.join(stored(enough.join(uses, "pattern")), "pattern"))
     scored = edges.withColumn("belief", F.col("known").cast("double"))
     for _ in range(rounds):
-        patterns = scored.groupBy("pattern").agg(
-            (F.sum(F.col("belief") * F.col("n")) / (F.first("uses") + 1)).alias("score"))
+        patterns = stored(scored.groupBy("pattern").agg(
+            (F.sum(F.col("belief") * F.col("n")) / (F.first("uses") + 1)).alias("score")))
         identifiers = edges.join(patterns, "pattern").groupBy("identifier").agg(
             F.when(F.max("known"), 1.0).otherwise(F.max("score")).alias("belief"))
         scored = edges.join(identifiers, "identifier")
