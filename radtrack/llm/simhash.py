@@ -165,8 +165,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = S
     links = fingerprint_links(nodes.select("fp"), max_bits, crowded)
     parts = connected_components(spark, links).withColumnRenamed("node", "fp")
     nodes = nodes.join(parts, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    names = nodes.groupBy("component").agg(F.min("least").alias("component_id"))
-    nodes = nodes.join(names, "component").select("fp", "component_id")
+    # A join with a stored table can split a large component over many tasks.
+    path = fresh_path(spark, "names")
+    nodes.groupBy("component").agg(F.min("least").alias("component_id")).write.parquet(path)
+    nodes = nodes.join(spark.read.parquet(path), "component").select("fp", "component_id")
     return prints.join(nodes, F.col("fingerprint") == F.col("fp"), "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
