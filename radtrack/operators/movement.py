@@ -88,6 +88,21 @@ def with_position(df: DataFrame) -> DataFrame:
     return with_point(df).drop("srid", "byte_order", "has_srid", "has_z")
 
 
+def quarantined_chunk_rows(chunks: DataFrame) -> DataFrame:
+    """Chunk rows that can't become device-days, text unchanged, with the first ``reason`` that applies.
+
+    ``bad_device``: no usable device id; ``bad_day``: no valid date;
+    ``bad_location``: no decodable point.  All other rows are labelled.
+    """
+    reason = (
+        F.when(parse_device_id(F.col("device_id")).isNull(), "bad_device")
+        .when(parse_day(F.col("measurement_day")).isNull(), "bad_day")
+        .when(~F.col("location_valid"), "bad_location")
+    )
+    judged = with_position(chunks).withColumn("reason", reason).withColumn("__bad", F.col("reason").isNotNull())
+    return rows_where(judged, "__bad").select(*chunks.columns, "reason")
+
+
 def split_valid_locations(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows with a decodable point, the others tagged ``reason='bad_location'``)."""
     decoded = with_position(df)

@@ -117,7 +117,8 @@ def device_day_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chunk_movement_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled device-days from all chunk rows; also written as the project's CSV."""
+    """Labelled device-days from all chunk rows, also written as CSV; unusable rows go to a quarantine table."""
+    device_day_quarantine(spark, folder)
     labelled = movement.chunk_movement_days(tables.daily_chunks(spark, folder))
     path = fresh_path(spark, "device_days")
     labelled.write.parquet(path)
@@ -126,6 +127,13 @@ def chunk_movement_days(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def device_day_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunk rows that movement labelling can't use, with the reason, written to a quarantine table."""
+    path = fresh_path(spark, "device_day_quarantine")
+    movement.quarantined_chunk_rows(tables.daily_chunks(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def incremental_movement_update(spark: SparkSession, folder: str) -> DataFrame:
     """Label the older chunk files, then merge in the newest ones device by device."""
     return incremental.incremental_movement_update(spark, tables.daily_chunks(spark, folder))
@@ -403,10 +411,11 @@ def daily_average_on_time(spark: SparkSession, folder: str) -> DataFrame:
     Each reading's watermark (three days before the latest plausible capture
     time among the readings uploaded before it) comes from a bucketed prefix
     scan in upload order; late readings and readings without an upload time
-    are dropped before averaging.
+    are dropped before averaging.  A reading without a capture time is never late.
     """
     marked = readings.stream_watermarks(tables.measurements(spark, folder))
-    on_time = marked.where(F.col("watermark").isNull() | (F.col("captured_at") >= F.col("watermark")))
+    late = F.coalesce(F.col("captured_at") < F.col("watermark"), F.lit(False))
+    on_time = marked.where(~late)
     return extract.daily_average(extract.extractable(on_time))
 
 

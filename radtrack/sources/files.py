@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from radtrack.functions.text import parse_device_id
 from radtrack.schemas import CHUNK_HEADERS, DEVICE_DAY_HEADERS
 
 CHUNK_FIELDS = ["device_id", "unit", "location", "height", "measurement_day", "average_value"]
@@ -103,28 +104,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def replace_table(spark: SparkSession, df: DataFrame, target: str, fmt: str = "parquet") -> str:
-    """Write ``df`` to a new sibling folder, then swap it in place of ``target``.
-
-    The old version is renamed aside (not deleted) before the new one takes
-    its name, so a failure at any step leaves a complete version readable.
-    Returns the path of the previous version, or '' if there was none.
-    """
-    staging = f"{target.rstrip('/')}.new-{uuid.uuid4().hex[:8]}"
-    df.write.format(fmt).mode("errorifexists").save(staging)
+def _swap_in(spark: SparkSession, staging: str, target: str) -> str:
+    """Give the folder ``staging`` the name ``target``; if that fails, the old version gets its name back."""
     fs, tgt = _fs(spark, target)
     _, stg = _fs(spark, staging)
-    previous = ""
+    previous, moved = "", False
     if fs.exists(tgt):
         previous = f"{target.rstrip('/')}.old-{uuid.uuid4().hex[:8]}"
         _, old = _fs(spark, previous)
         if not fs.rename(tgt, old):
             raise OSError(f"could not move {target} aside")
-    if not fs.rename(stg, tgt):
+    try:
+        moved = fs.rename(stg, tgt)
+    finally:
+        if previous and not moved:
+            fs.rename(old, tgt)
+    if not moved:
         raise OSError(f"could not move {staging} to {target}")
     return previous
 
 
+def replace_table(spark: SparkSession, df: DataFrame, target: str, fmt: str = "parquet") -> str:
+    """Write ``df`` to a new sibling folder, then swap it in place of ``target``.
+
+    The old version is renamed aside (not deleted) before the new one takes
+    its name, so a failure at any step leaves a complete version readable.
+    Returns the path of the previous version, or '' if there was none.
+    """
+    staging = f"{target.rstrip('/')}.new-{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).mode("errorifexists").save(staging)
+    return _swap_in(spark, staging, target)
+
+
 CHUNK_FILE_SCHEMA = T.StructType([T.StructField(h, T.StringType()) for h in CHUNK_HEADERS])
 
 
@@ -148,45 +159,36 @@ DEVICE_DAY_CSV_TYPES = {
 }
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a device-day CSV with its header, all columns as text; empty fields are NULL."""
+    raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    lacking = [h for h in ("Latitude", "Longitude", "Height") if h not in raw.columns]
+    if lacking:
+        raise ValueError(f"{path} lacks columns {lacking}")
+    return raw
+
+
 def read_device_days_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a device-day CSV with its header; known columns are typed, empty fields are NULL.
+    """Read a device-day CSV with typed columns; an id such as ``7.0`` is 7.
 
     Only Latitude, Longitude and Height are required; other columns are kept
     under their header names as text.
     """
-    raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
-    missing = [h for h in ("Latitude", "Longitude", "Height") if h not in raw.columns]
-    if missing:
-        raise ValueError(f"{path} lacks columns {missing}")
-    out = []
-    for c in raw.columns:
-        if c in DEVICE_DAY_CSV_TYPES:
-            name, kind = DEVICE_DAY_CSV_TYPES[c]
-            out.append(F.col(f"`{c}`").try_cast(kind).alias(name))
-        else:
-            out.append(F.col(f"`{c}`"))
-    return raw.select(*out)
+    def typed(header: str) -> Column:
+        if header not in DEVICE_DAY_CSV_TYPES:
+            return F.col(f"`{header}`")
+        name, kind = DEVICE_DAY_CSV_TYPES[header]
+        text = F.col(f"`{header}`")
+        return (parse_device_id(text) if name == "device_id" else text.try_cast(kind)).alias(name)
 
-
-def device_days_to_csv_columns(df: DataFrame) -> DataFrame:
-    """Rename typed device-day columns back to their CSV headers."""
-    back = {name: header for header, (name, _) in DEVICE_DAY_CSV_TYPES.items()}
-    return df.select(*[F.col(f"`{c}`").alias(back.get(c, c)) for c in df.columns])
+    raw = read_csv_text(spark, path)
+    return raw.select(*map(typed, raw.columns))
 
 
 def replace_csv_table(spark: SparkSession, df: DataFrame, target: str) -> str:
     """Replace the CSV table at ``target`` with ``df`` (header row, no index), old version kept aside."""
     staging = f"{target.rstrip('/')}.new-{uuid.uuid4().hex[:8]}"
     (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", "").option("nullValue", "").csv(staging))
-    fs, tgt = _fs(spark, target)
-    _, stg = _fs(spark, staging)
-    previous = ""
-    if fs.exists(tgt):
-        previous = f"{target.rstrip('/')}.old-{uuid.uuid4().hex[:8]}"
-        _, old = _fs(spark, previous)
-        if not fs.rename(tgt, old):
-            raise OSError(f"could not move {target} aside")
-    if not fs.rename(stg, tgt):
-        raise OSError(f"could not move {staging} to {target}")
-    return previous
+    return _swap_in(spark, staging, target)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from radtrack.functions import geodesy
-from radtrack.functions.text import parse_device_id, two_decimals
+from radtrack.functions.text import parse_device_id, shortest_decimal, two_decimals
 from radtrack.functions.wkb import with_point
 from radtrack.operators import elevation, extract, movement, trajectory
 from radtrack.sources import files
@@ -56,6 +56,8 @@ def test_smoothing_matches_recurrence_for_three_labels(spark):
     ((35.0, 139.0), (35.0, 139.00022), 20.083),
     ((0.0, 0.0), (0.0, 1.0), 111319.491),
     ((-16.5, 179.99995), (-16.5, -179.99995), 10.676),
+    ((0.0, 0.0), (0.5, 179.5), 19936288.579),
+    ((0.0, 0.0), (0.0, 180.0), 20003931.459),
 ])
 def test_geodesic_examples(spark, a, b, metres):
     df = spark.createDataFrame([(*a, *b)], "a double, b double, c double, d double")
@@ -98,7 +100,7 @@ def test_point_decoding_round_trip_and_rejects(spark):
 
 def test_device_id_text(spark):
     cases = {"7": 7, "7.0": 7, "7.9": 7, "-3.5": -3, " 12 ": 12, "1e3": 1000, "inf": None, "-Infinity": None,
-             "NA": None, "": None, "abc": None, "99999999999999999999": None, None: None}
+             "9.99999999e0": 9, "1.29e1": 12, "-0.5": 0, "NA": None, "": None, "abc": None, "99999999999999999999": None, None: None}
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r["t"]: r["v"] for r in df.select("t", parse_device_id(F.col("t")).alias("v")).collect()}
     assert got == cases
@@ -195,12 +197,77 @@ def test_backfill_csv_table_rewrites_in_place(spark, tmp_path):
     from radtrack.plans import pipelines
     path = str(tmp_path / "days.csv")
     rows = [("1", "2024-01-01", "cpm", "35.0", "139.0", "", "1.5", "Stationary", "keep me"),
-            ("2", "2024-01-02", "", "35.1", "139.1", "0.0", "", "Moving", "")]
+            ("2", "2024-01-02", "", "35.1", "139.1", "0.0", "", "Moving", ""),
+            ("7.0", "2024-1-3", "cpm ", "35.10", "139.1", "", "1e2", "Moving", " spaced ")]
     header = ["Device ID", "Measurement Day", "Unit", "Latitude", "Longitude", "Height", "Average Value",
               "Status", "Note"]
-    spark.createDataFrame(rows, header).coalesce(1).write.option("header", True).csv(path)
+    spark.createDataFrame(rows, header).coalesce(1).write.option("header", True) \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     cache = spark.createDataFrame([(35.0, 139.0, 7.25, dt.datetime(2020, 1, 1))],
                                   "latitude double, longitude double, elevation double, resolved_at timestamp_ntz")
     out = pipelines.backfill_csv_table(spark, path, cache, None, str(tmp_path / "lookup"))
     got = sorted((r["device_id"], r["height"], r["Note"]) for r in out.collect())
-    assert got == [(1, 7.25, "keep me"), (2, 0.0, None)]
+    assert got == [(1, 7.25, "keep me"), (2, 0.0, None), (7, None, " spaced ")]
+    text = {r["Device ID"]: tuple(r) for r in files.read_csv_text(spark, path).collect()}
+    assert text == {r[0]: tuple(v or None for v in r) for r in [(*rows[0][:5], "7.25", *rows[0][6:]), *rows[1:]]}
+
+
+def test_failed_swap_gives_the_old_table_back(spark, tmp_path, monkeypatch):
+    target = str(tmp_path / "table")
+    spark.range(3).write.parquet(target)
+    real = files._fs
+
+    class SecondRenameFails:
+        renames = 0
+
+        def __init__(self, fs):
+            self.fs = fs
+
+        def exists(self, path):
+            return self.fs.exists(path)
+
+        def rename(self, old, new):
+            SecondRenameFails.renames += 1
+            return SecondRenameFails.renames != 2 and self.fs.rename(old, new)
+
+    monkeypatch.setattr(files, "_fs", lambda *a: (SecondRenameFails(real(*a)[0]), real(*a)[1]))
+    with pytest.raises(OSError):
+        files.replace_table(spark, spark.range(5), target)
+    assert spark.read.parquet(target).count() == 3
+
+
+def test_shortest_decimal_reads_back_as_the_same_double(spark):
+    values = [2e-20, 5e-324, 1.7976931348623157e308, -1.25e-7, 0.1, 1e7, 123456789.125, 1e22, -0.0, 3.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    texts = [r[0] for r in df.select(shortest_decimal(F.col("x"))).collect()]
+    assert [float(t) for t in texts] == values
+    assert all("." in t and "E" not in t for t in texts)
+
+
+def test_zero_signs_keep_coordinates_apart_and_merges_repeat(spark):
+    at = dt.datetime(2020, 1, 1)
+    cache = spark.createDataFrame([(0.0, 1.0, 5.0, at)], "latitude double, longitude double, elevation double, resolved_at timestamp_ntz")
+    body = '{"results":[{"elevation":9.0}],"status":"OK"}'  # a made-up reply
+    replies = spark.createDataFrame([(1, -0.0, 1.0, 200, body, at)], elevation.REPLY_SCHEMA)
+    once = elevation.merged_elevations(cache, replies)
+    rows = sorted((str(r.latitude), r.elevation, r.source) for r in once.collect())
+    assert rows == [("-0.0", 9.0, "reply"), ("0.0", 5.0, "cache")]
+    again = elevation.merged_elevations(once, replies)
+    assert sorted((str(r.latitude), r.elevation, r.source) for r in again.collect()) == rows
+    days = spark.createDataFrame([(1, D0, None, -0.0, 1.0, None, None, "Moving"), (2, D0, None, 0.0, 1.0, None, None, "Moving")],
+                                 movement_schema())
+    assert {(r.device_id, r.height) for r in elevation.backfill(days, once).collect()} == {(1, 9.0), (2, 5.0)}
+    assert elevation.lookup_keys(days, cache).count() == 1
+
+
+def test_quarantined_and_used_chunk_rows_are_all_rows(spark):
+    good = _hex_point(139.0, 35.0)
+    rows = [("f", "7.0", "cpm", good, "", "2024-01-01", "1.00"), ("f", "inf", "cpm", "zz", "", "x", "1.00"),
+            ("f", "8", "cpm", good, "", "2024-02-31", ""), ("f", "8", None, "NA", "", "2024-02-01", ""),
+            ("f", "8", None, None, "", "2024-02-01", ""), ("f", "8", None, None, "", "2024-02-01", "")]
+    chunks = spark.createDataFrame(rows, "source_file string, device_id string, unit string, location string, "
+                                         "height string, measurement_day string, average_value string")
+    out = movement.quarantined_chunk_rows(chunks).collect()
+    assert sorted(r.reason for r in out) == ["bad_day", "bad_device", "bad_location", "bad_location", "bad_location"]
+    assert {tuple(r)[:-1] for r in out} == set(rows[1:])
+    assert movement.chunk_movement_days(chunks).count() == 1

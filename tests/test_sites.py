@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 from radtrack.operators.sites import site_clusters, site_dwell
 
@@ -106,3 +107,10 @@ def test_site_dwell_matches_pairwise_components(spark):
                   len({m[1] for m in members}), len(members), len({(m[2], m[3]) for m in members})))
     got = {tuple(r) for r in site_dwell(spark, sample_frame(spark, rows)).collect()}
     assert got == want
+
+
+def test_a_long_chain_is_one_site(spark):
+    rows = [(1, dt.date(2024, 1, 1), 35.0 + k * 15 / 111_000, 139.0) for k in range(1000)]
+    random.Random(3).shuffle(rows)
+    out = site_clusters(spark, sample_frame(spark, rows)).collect()
+    assert len(out) == 1000 and {r[5] for r in out} == {1000}
