@@ -88,21 +88,17 @@ def first_upload_per_id(df: DataFrame) -> DataFrame:
 
 def duplicate_report(df: DataFrame) -> DataFrame:
     """Reading ids on two or more rows: copies, distinct versions, versions ignoring upload time."""
-    full = F.struct(*[c for c in READING_COLUMNS if c != "id"])
-    values = F.struct(*[c for c in READING_COLUMNS if c not in ("id", "uploaded_at")])
-    # Exact row versions are counted after a distinct on the projection, which
-    # compares NaN equal to NaN and NULL equal to NULL.
-    per_version = df.groupBy("id", full.alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
-    per_value = df.select("id", values.alias("__w")).distinct().groupBy("id").agg(
-        F.count(F.lit(1)).alias("value_versions"))
-    agg = per_version.groupBy("id").agg(
-        F.sum("__n").alias("copies"),
-        F.count(F.lit(1)).alias("versions"),
-        F.min("__v.uploaded_at").alias("first_upload"),
-        F.max("__v.uploaded_at").alias("last_upload"),
+    values = [c for c in READING_COLUMNS if c not in ("id", "uploaded_at")]
+    # One shuffle by id serves all three groupings, which compare NaN equal to NaN and NULL equal to NULL.
+    per_version = df.repartition("id").groupBy("id", *values, "uploaded_at").agg(F.count(F.lit(1)).alias("copies"))
+    per_value = per_version.groupBy("id", *values).agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("versions"),
+        F.min("uploaded_at").alias("first_upload"), F.max("uploaded_at").alias("last_upload"))
+    return per_value.groupBy("id").agg(
+        F.sum("copies").alias("copies"), F.sum("versions").alias("versions"),
+        F.count(F.lit(1)).alias("value_versions"),
+        F.min("first_upload").alias("first_upload"), F.max("last_upload").alias("last_upload"),
     ).where(F.col("copies") >= 2)
-    return agg.join(per_value, "id").select("id", "copies", "versions", "value_versions", "first_upload",
-                                              "last_upload")
 
 
 def letter_case(c: Column) -> Column:
@@ -258,12 +254,19 @@ def hourly_average(df: DataFrame) -> DataFrame:
 
 
 def weekly_sliding_average(df: DataFrame) -> DataFrame:
-    """Per device, 7-day windows starting at every midnight; each reading lies in seven."""
+    """Per device, 7-day windows starting at every midnight; each reading lies in seven.
+
+    Readings are summed per device and day first, so only days are spread over windows.
+    """
     usable = df.where(F.col("device_id").isNotNull() & F.col("captured_at").isNotNull())
     v = F.when(has_value(), F.col("value"))
-    agg = usable.groupBy("device_id", F.window("captured_at", "7 days", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"), F.count(v).alias("valued"), F.avg(v).alias("mean_value"))
-    return agg.select("device_id", F.col("w.start").alias("window_start"), "readings", "valued", "mean_value")
+    daily = usable.groupBy("device_id", F.to_date("captured_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count(v).alias("valued"), F.sum(v).alias("total"))
+    first_days = F.explode(F.sequence(F.date_sub("day", 6), F.col("day"))).alias("first_day")
+    return daily.select("device_id", "readings", "valued", "total", first_days).groupBy(
+        "device_id", F.col("first_day").cast("timestamp_ntz").alias("window_start")).agg(
+        F.sum("readings").alias("readings"), F.sum("valued").alias("valued"),
+        F.try_divide(F.sum("total"), F.sum("valued")).alias("mean_value"))
 
 
 def device_sessions(df: DataFrame, gap_minutes: int = 30) -> DataFrame:

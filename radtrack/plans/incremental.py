@@ -41,11 +41,13 @@ def resumable_extract(spark: SparkSession, measurements: DataFrame, out_dir: str
         done = {r["chunk"] for r in spark.read.parquet(progress).select("chunk").distinct().collect()}
     labels = [f"{s.isoformat()}_to_{e.isoformat()}" for s, e in range_bounds(origin, days, as_of)]
     todo = [c for c in labels if c not in done]
-    rows = extract.daily_chunk_rows(measurements, origin, days, as_of)
     for n, i in enumerate(range(0, len(todo), ranges_per_batch)):
         if max_batches is not None and n >= max_batches:
             break
         batch = todo[i:i + ranges_per_batch]
+        # The scan reads only the time from the first range's start to the last one's end.
+        start, end = (F.lit(d).cast("timestamp_ntz") for d in (batch[0].split("_to_")[0], batch[-1].split("_to_")[1]))
+        rows = extract.daily_chunk_rows(measurements.where(F.col("captured_at").between(start, end)), origin, days, as_of)
         files.write_chunk_csv(rows.where(F.col("chunk").isin(batch)), f"{folder}/chunks")
         marks = spark.createDataFrame([(c,) for c in batch], "chunk string") \
             .withColumn("completed_at", F.current_timestamp())

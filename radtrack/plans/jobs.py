@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radtrack.functions.text import shortest_decimal
@@ -303,18 +303,13 @@ def elevation_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def reply_retry_profile(spark: SparkSession, folder: str) -> DataFrame:
     parsed = elevation.reply_outcomes(tables.elevation_replies(spark, folder))
     ok = F.col("outcome") == "ok"
-    first_ok = parsed.groupBy(*elevation.COORD).agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.min("requested_at").alias("first_request"),
-        F.min(F.when(ok, F.struct("requested_at", "request_id"))).alias("__f"))
-    # Count replies before the first success with a second pass keyed by coordinate.
-    keyed = parsed.join(first_ok.select(*elevation.COORD, "__f"), elevation.COORD)
-    before = F.struct("requested_at", "request_id") < F.col("__f")
-    counted = keyed.groupBy(*elevation.COORD).agg(
-        F.count_if(F.col("__f").isNull() | before).alias("failures_before"))
-    return first_ok.join(counted, elevation.COORD).select(
-        *elevation.COORD, "attempts", F.col("__f").isNotNull().alias("resolved"), "first_request",
-        F.col("__f.requested_at").alias("first_success"), "failures_before")
+    first_ok = F.min(F.when(ok, F.struct("requested_at", "request_id"))).over(Window.partitionBy(*elevation.COORD))
+    before = F.col("__f").isNull() | (F.struct("requested_at", "request_id") < F.col("__f"))
+    return parsed.select(*elevation.COORD, "requested_at", "request_id", first_ok.alias("__f")) \
+        .groupBy(*elevation.COORD).agg(
+            F.count(F.lit(1)).alias("attempts"), F.count("__f").cast("boolean").alias("resolved"),
+            F.min("requested_at").alias("first_request"), F.min("__f.requested_at").alias("first_success"),
+            F.count_if(before).alias("failures_before"))
 
 
 def measurements_to_filled_days(spark: SparkSession, folder: str) -> DataFrame:
