@@ -33,6 +33,8 @@ from radtrack.sources.tables import read_table
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Different pieces whose tokens a task remembers.
 CACHED_PIECES = 400_000
+#: Text bytes that a task encodes at once; the arrays for them take many times as much.
+ENCODED_BYTES = 1 << 20
 #: Bytes up to which pieces are merged side by side.
 SHORT_PIECE = 32
 
@@ -247,7 +249,7 @@ def encode(spark: SparkSession, docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer(ranks.value)
-        for rows in slices(batches):
+        for rows in slices(batches, limit=ENCODED_BYTES):
             out = tokenizer.encode(_texts(rows))
             first = pa.array(out.first, pa.int32())
             yield pa.record_batch({
@@ -282,7 +284,7 @@ def round_trip(spark: SparkSession, docs: DataFrame, ranks_path: str) -> DataFra
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer(ranks.value)
-        for rows in slices(batches):
+        for rows in slices(batches, limit=ENCODED_BYTES):
             out = tokenizer.encode(_texts(rows))
             own = [out.ids[a:b] for a, b in zip(out.first[:-1].tolist(), out.first[1:].tolist())]
             yield pa.record_batch({

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from radtrack.llm.bpe import RANKS_FILE, Tokenizer, read_ranks
+from radtrack.llm.bpe import ENCODED_BYTES, RANKS_FILE, Tokenizer, read_ranks
 from radtrack.llm.personal_data import find_formats
 from radtrack.llm.words import slices
 from radtrack.sources.tables import read_table
@@ -150,7 +150,7 @@ def with_count_trees(spark: SparkSession, docs: DataFrame, ranks_path: str) -> D
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer(ranks.value)
-        for rows in slices(batches):
+        for rows in slices(batches, limit=ENCODED_BYTES):
             trees = build_trees(tokenizer, [t or "" for t in rows.column("text").to_pylist()])
             yield pa.record_batch({"doc_id": rows.column("doc_id"), "text": rows.column("text"),
                                    "leaf_starts": _lists([t.starts for t in trees]), "sums": _lists([t.sums for t in trees])})
@@ -170,7 +170,7 @@ def recount_masked(spark: SparkSession, counted: DataFrame, ranks_path: str) ->
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer(ranks.value)
-        for rows in slices(batches):
+        for rows in slices(batches, limit=ENCODED_BYTES):
             found = []
             for text, starts, sums in zip(*(rows.column(c).to_pylist() for c in ("text", "leaf_starts", "sums"))):
                 tree, edits, done = CountTree(np.array(starts), np.array(sums)), [], 0
