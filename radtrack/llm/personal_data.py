@@ -7,17 +7,22 @@ and the identifiers they introduce form a graph, which Spark scores in rounds: a
 the share of its uses that introduce known identifiers, and an identifier is as credible as the patterns
 that introduce it. Patterns that stay credible and have introduced enough different identifiers mark
 all that they introduce. Everyday words before an address don't qualify, since most of their uses
-introduce nothing.
+introduce nothing. That only shows in the whole corpus, so uses are counted in every text, also in those
+without any identifier.
 
-All graph tables are grouped before they are joined, and none is sent to the driver.
+All graph tables are grouped before they are joined, and none is sent to the driver. It only gets a filter
+of fixed size, which spares the tasks from counting word pairs that can't qualify.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain, compress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +37,8 @@ FOUND_KIND = "identifier"
 ROUNDS = 3
 CREDIBLE = 0.7
 FEWEST_IDENTIFIERS = 5
+#: Bits of the filter for patterns whose uses are counted. Patterns that share a bit are counted in vain.
+FILTER_BITS = 1 << 24
 
 Span = tuple[str, int, int]
 
@@ -77,18 +84,16 @@ def find_formats(text: str) -> list[Span]:
     return found + [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= sum(c.isdigit() for c in m[0]) <= 15]
 
 
-def _uses(text: str, seeds: list[Span]) -> tuple[list[tuple[str, str, bool, int, int]], Counter]:
-    """Each identifier with a pattern before it (pattern, identifier, known, start, end), and the number of
-    uses in this text of each such pattern."""
+def _introductions(text: str, seeds: list[Span]) -> list[tuple[str, str, bool, int, int]]:
+    """Each identifier with a pattern before it: pattern, identifier, known, start, end."""
     known = {start: end for _, start, end in seeds}
     before: list[str] = []
-    found, uses, covered = [], Counter(), 0
+    found, covered = [], 0
     for token in _TOKEN.finditer(text):
         start, end = token.span()
         if start < covered:
             continue
         patterns = [" ".join(before[-n:]) for n in (1, 2) if len(before) >= n]
-        uses.update(patterns)
         word = token[0].rstrip(".!?")
         seed = next((s for s in (start, start - 1) if s in known), None)
         if seed is not None:
@@ -99,7 +104,41 @@ def _uses(text: str, seeds: list[Span]) -> tuple[list[tuple[str, str, bool, int,
         if len(word) >= 6 and sum(c.isdigit() for c in word) >= 3:
             found += [(p, word.lower(), False, start, start + len(word)) for p in patterns]
         before = [*before[-1:], word.lower()]
-    return found, Counter({p: uses[p] for p in {f[0] for f in found}})
+    return found
+
+
+def _runs(text: str, seeds: list[Span]) -> Iterator[list[str]]:
+    """Tokens that are followed by another token or a known identifier. Each such identifier ends a run."""
+    at = 0
+    for start, end in sorted({start: end for _, start, end in seeds}.items()):
+        if start >= at and (start == 0 or not _TOKEN.match(text, start - 1)):
+            yield _TOKEN.findall(text, at, start)
+            rest = _TOKEN.match(text, end)
+            at = rest.end() if rest else end
+    yield _TOKEN.findall(text, at)[:-1]
+
+
+def count_uses(texts: Iterable[str | None], counted: np.ndarray) -> Counter:
+    """How often anything follows each pattern in these texts, for patterns with a bit in `counted`."""
+    bits = counted.tobytes()
+
+    def wanted(pattern: str) -> bool:
+        bit = zlib.crc32(pattern.encode()) % FILTER_BITS
+        return bool(bits[bit >> 3] >> (bit & 7) & 1)
+
+    runs = [run for text in texts if text for run in _runs(text, find_formats(text))]
+    tokens, pairs, uses = Counter(chain.from_iterable(runs)), Counter(), Counter()
+    words = {token: word for token in tokens if wanted(word := token.rstrip(".!?").lower())}
+    for token, word in words.items():
+        uses[word] += tokens[token]
+    # Two words introduce no more than the second one alone, so they only count if that one does.
+    for run in runs:
+        pairs.update(compress(zip(run, run[1:]), map(words.__contains__, run[1:])))
+    for (first, second), n in pairs.items():
+        pattern = f"{first.rstrip('.!?').lower()} {words[second]}"
+        if wanted(pattern):
+            uses[pattern] += n
+    return uses
 
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -107,7 +146,6 @@ _USES = "array<struct<pattern:string,identifier:string,known:boolean,start:int,e
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 _USE_TYPE = pa.list_(pa.struct([("pattern", pa.string()), ("identifier", pa.string()), ("known", pa.bool_()),
                                 ("start", pa.int32()), ("end", pa.int32())]))
-_COUNT_TYPE = pa.list_(pa.struct([("pattern", pa.string()), ("uses", pa.int64())]))
 
 
 def _records(names: tuple[str, ...], rows: Iterable[tuple]) -> list[dict]:
@@ -118,23 +156,46 @@ def _scan(docs: DataFrame) -> DataFrame:
     """Spans with a format, and what the patterns of each text introduce."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            spans, found, counts = [], [], []
+            spans, found = [], []
             for text in rows.column("text").to_pylist():
                 own = find_formats(text or "")
-                used, uses = _uses(text, own) if text and _TELLING.search(text) else ([], {})
+                used = _introductions(text, own) if text and _TELLING.search(text) else []
                 spans.append(_records(("kind", "start", "end"), own))
                 found.append(_records(("pattern", "identifier", "known", "start", "end"), used))
-                counts.append(_records(("pattern", "uses"), uses.items()))
             yield pa.record_batch({"doc_id": rows.column("doc_id"), "copy": rows.column("copy"),
-                                   "spans": pa.array(spans, _SPAN_TYPE), "found": pa.array(found, _USE_TYPE),
-                                   "counts": pa.array(counts, _COUNT_TYPE)})
+                                   "spans": pa.array(spans, _SPAN_TYPE), "found": pa.array(found, _USE_TYPE)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("text").alias("copy"), "text").mapInArrow(
-        run, f"doc_id {kind}, copy long, spans {_SPANS}, found {_USES}, counts array<struct<pattern:string,uses:long>>")
+        run, f"doc_id {kind}, copy long, spans {_SPANS}, found {_USES}")
 
 
-def credible_patterns(spark: SparkSession, scanned: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def _filter(patterns: DataFrame) -> np.ndarray:
+    """FILTER_BITS bits as bytes, with one set for each pattern."""
+    bit = F.crc32(F.col("pattern").cast("binary")) % FILTER_BITS
+    rows = patterns.select(bit.alias("bit")).groupBy(F.expr("bit div 32").alias("place")) \
+        .agg(F.expr("bit_or(shiftleft(1L, CAST(bit % 32 AS int)))").alias("bits")).toArrow()
+    counted = np.zeros(FILTER_BITS // 32, "<u4")
+    counted[rows.column("place").to_numpy()] = rows.column("bits").to_numpy()
+    return counted.view(np.uint8)
+
+
+def pattern_uses(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(pattern, uses) over all texts. Some patterns that aren't in `patterns` may be there too.
+
+    `patterns` must hold the second word of each of its word pairs, as every table of introductions does.
+    """
+    counted = _filter(patterns)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches):
+            uses = count_uses(rows.column("text").to_pylist(), counted)
+            yield pa.record_batch({"pattern": pa.array(uses.keys(), pa.string()), "uses": pa.array(uses.values(), pa.int64())})
+
+    return docs.select("text").mapInArrow(run, "pattern string, uses long").groupBy("pattern").agg(F.sum("uses").alias("uses"))
+
+
+def credible_patterns(spark: SparkSession, docs: DataFrame, scanned: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """(pattern) that mark identifiers, scored over the whole corpus from the known ones."""
     def stored(table: DataFrame) -> DataFrame:
         """Joins between stored tables can split a frequent pattern over many tasks."""
@@ -142,13 +203,12 @@ def credible_patterns(spark: SparkSession, scanned: DataFrame, rounds: int = ROU
         table.write.parquet(path)
         return spark.read.parquet(path)
 
-    uses = scanned.select(F.inline("counts")).groupBy("pattern").agg(F.sum("uses").alias("uses"))
     edges = stored(scanned.select(F.inline("found")).groupBy("pattern", "identifier").agg(
         F.count(F.lit(1)).alias("n"), F.max("known").alias("known")))
     # A pattern that has introduced few different identifiers can't qualify in any round.
-    enough = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("different")) \
-        .where(F.col("different") >= FEWEST_IDENTIFIERS)
-    edges = stored(edges.join(stored(enough.join(uses, "pattern")), "pattern"))
+    enough = stored(edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("different"))
+                    .where(F.col("different") >= FEWEST_IDENTIFIERS))
+    edges = stored(edges.join(stored(enough.join(pattern_uses(docs, enough), "pattern")), "pattern"))
     scored = edges.withColumn("belief", F.col("known").cast("double"))
     for _ in range(rounds):
         patterns = stored(scored.groupBy("pattern").agg(
@@ -159,10 +219,10 @@ def credible_patterns(spark: SparkSession, scanned: DataFrame, rounds: int = ROU
     return patterns.where(F.col("score") >= CREDIBLE).select("pattern")
 
 
-def _introduced(spark: SparkSession, scanned: DataFrame) -> DataFrame:
+def _introduced(spark: SparkSession, docs: DataFrame, scanned: DataFrame) -> DataFrame:
     """(doc_id, copy, added) of the texts in which a credible pattern introduces a new identifier."""
     new = scanned.select("doc_id", "copy", F.inline("found")).where("NOT known")
-    return new.join(credible_patterns(spark, scanned), "pattern").groupBy("doc_id", "copy").agg(
+    return new.join(credible_patterns(spark, docs, scanned), "pattern").groupBy("doc_id", "copy").agg(
         F.sort_array(F.collect_set(F.struct(F.lit(FOUND_KIND).alias("kind"), "start", "end"))).alias("added"))
 
 
@@ -175,7 +235,7 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     path = fresh_path(spark, "spans")
     _scan(docs).write.parquet(path)
     scanned = spark.read.parquet(path)
-    added = _introduced(spark, scanned).select(F.col("doc_id").alias("own"), F.col("copy").alias("twin"), "added")
+    added = _introduced(spark, docs, scanned).select(F.col("doc_id").alias("own"), F.col("copy").alias("twin"), "added")
     return scanned.select("doc_id", "copy", "spans").join(
         added, F.col("doc_id").eqNullSafe(F.col("own")) & (F.col("copy") == F.col("twin")), "left") \
         .select("doc_id", F.col("spans").alias("base"), F.concat("spans", F.coalesce("added", F.array())).alias("spans"))
@@ -198,7 +258,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     path = fresh_path(spark, "spans")
     _scan(docs).write.parquet(path)
-    added = _introduced(spark, spark.read.parquet(path)).select(
+    added = _introduced(spark, docs, spark.read.parquet(path)).select(
         F.struct(F.col("doc_id").alias("own"), F.col("copy").alias("twin"), "added").alias("added"))
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     joined = whole.join(added, F.col("doc.doc_id").eqNullSafe(F.col("added.own"))

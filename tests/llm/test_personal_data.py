@@ -65,6 +65,20 @@ def test_context_finds_new_identifiers_only_after_telling_words(spark, documents
     assert pd.find_personal_data(spark, rows.where("false")).count() == 0
 
 
+def test_everyday_words_before_addresses_mark_nothing(spark, documents):
+    texts = [f"sent to m{k}@example.com" for k in range(30)] + ["sent to K4711081"]
+    texts += ["a letter was sent to the office and then sent to me"] * 40
+    found = pd.find_personal_data(spark, documents(texts)).collect()
+    assert {s.kind for r in found for s in r.spans} == {"email"}
+
+
+def test_uses_are_counted_in_all_texts(spark, documents):
+    texts = ["Sent to a@b.example to you. To you!", "sent to", "sent to me", None, ""]
+    patterns = spark.createDataFrame([("to",), ("sent to",), ("you",), ("to you",)], "pattern string")
+    uses = {r.pattern: r.uses for r in pd.pattern_uses(documents(texts), patterns).collect()}
+    assert uses == {"to": 4, "sent to": 2, "you": 1, "to you": 1}
+
+
 def test_masking(spark, documents):
     texts = made_up_letters()
     rows = documents([*enumerate(texts), (None, "call +1 (555) 555-0100 or a@b.example"), (98, None)])
