@@ -1,7 +1,8 @@
 """Main text of web pages, with the help of a style tree for each site.
 
 Each page is parsed once into text blocks and the elements around them. Elements that say what they are
-(menus, forms, adverts, comments and the like) go at once. For the rest, the pages of a host are merged
+(menus, forms, adverts, comments and the like) go at once. Class names only do so if they have no other
+meaning, and never for an article inside. For the rest, the pages of a host are merged
 into one style tree, whose nodes are paths of elements with their classes. A node's presentation is
 important if its children vary from page to page, and its content if its texts do; both are entropies
 with the number of pages as base. What looks and reads the same on page after page belongs to the site,
@@ -40,23 +41,40 @@ _SPACED = frozenset("br td th option img".split())
 _DROPPED = frozenset("""nav footer aside form button select textarea script style noscript template iframe svg canvas
     object audio video head title dialog menu""".split())
 _ROLES = frozenset("navigation banner complementary contentinfo search dialog alert form".split())
-#: Words in class names and ids that mark what isn't the article.
+#: Words that mark what isn't the article, in class names and ids that consist of them and of _PARTS_OF_SITES.
+#: Other names, such as "has-sidebar", may belong to the layout around an article.
 _MARKS = frozenset("""ad ads advert adverts advertisement advertising adsbygoogle banner sponsor sponsored promo promotion
     nav navbar navigation menu breadcrumb breadcrumbs pagination pager sidebar side aside rail widget footer masthead
     topbar toolbar cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe signup login
     paywall share sharing social related recommended recommendations comment comments disqus respond replies reply
-    feedback search form hidden skip copyright legal disclaimer""".split())
+    feedback search form skip copyright legal disclaimer""".split())
 _HEADER_MARKS = frozenset(["header"])
+_PARTS_OF_SITES = frozenset("""site main primary secondary top bottom area bar block box button buttons icons item
+    items inner link links list posts section slot unit widgets""".split())
+#: Marks of what may hold articles by others or teasers of other articles.
+_OTHERS = frozenset("comment comments disqus respond replies reply related recommended recommendations".split())
 _PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+")
+#: Whether an element's text is left out: no, unless an article inside holds it, or in any case.
+_KEPT, _MARKED, _GONE = range(3)
 _UNFINISHED = re.compile(r"<(?:[a-zA-Z/!?][^<>]*)?$")
 
 
+def _marks(names: str) -> set[str]:
+    """Words of the class names and ids that can only mean a part of the site."""
+    found = set()
+    for name in names.split():
+        words = {w.lower() for w in _PARTS.findall(name)}
+        if words <= _MARKS | _HEADER_MARKS | _PARTS_OF_SITES:
+            found |= words
+    return found
+
+
 class _Page(HTMLParser):
     """Collects the text blocks of a page that no element marks as something else."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool, bool]] = []  # tag, path, dropped, in article, styled there
+        self.open: list[tuple[str, str, int, bool, bool]] = []  # tag, path, whether left out, in article, styled there
         self.blocks: list[tuple[str, str, bool, bool]] = []  # path, text, in article, styled there
         self.children: dict[str, list[str]] = {"": []}
         self.text: list[str] = []
@@ -71,8 +89,8 @@ class _Page(HTMLParser):
                 self.blocks.append((path, text, article, styled))
         self.text, self.linked = [], 0
 
-    def _block(self) -> tuple[str, str, bool, bool, bool]:
-        return next((e for e in reversed(self.open) if e[0] in _BLOCKS), ("", "", False, False, False))
+    def _block(self) -> tuple[str, str, int, bool, bool]:
+        return next((e for e in reversed(self.open) if e[0] in _BLOCKS), ("", "", _KEPT, False, False))
 
     def _close(self, tag: str) -> None:
         while self.open:
@@ -93,15 +111,19 @@ class _Page(HTMLParser):
             self.text.append(" ")
         if tag in _VOID:
             return
-        _, above, dropped, article, styled = self.open[-1] if self.open else ("", "", False, False, False)
+        _, above, dropped, article, styled = self.open[-1] if self.open else ("", "", _KEPT, False, False)
         values = {k: v or "" for k, v in attrs}
         names = f"{values.get('class', '')} {values.get('id', '')}".strip()
-        marks = {w.lower() for w in _PARTS.findall(names)}
-        inside = article or tag in ("article", "main") or values.get("role") in ("article", "main")
-        dropped = (dropped or tag in _DROPPED or values.get("role") in _ROLES or "hidden" in values
-                   or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", "")
-                   or not (inside and not article) and tag != "body" and bool(marks & _MARKS)
-                   or not inside and (tag == "header" or bool(marks & _HEADER_MARKS)))
+        marks = _marks(names)
+        starts = tag in ("article", "main") or values.get("role") in ("article", "main")
+        inside = article or starts
+        if (tag in _DROPPED or values.get("role") in _ROLES or "hidden" in values or values.get("aria-hidden") == "true"
+                or "display:none" in values.get("style", "").replace(" ", "") or tag == "header" and not inside):
+            dropped = _GONE
+        elif (article or not starts) and tag != "body" and marks & (_MARKS if inside else _MARKS | _HEADER_MARKS):
+            dropped = max(dropped, _GONE if marks & _OTHERS else _MARKED)
+        elif starts and dropped == _MARKED:
+            dropped = _KEPT
         path = above
         if tag in _BLOCKS:
             style = f"{tag}.{names}" if names else tag

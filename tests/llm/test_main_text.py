@@ -22,6 +22,20 @@ def test_article_without_its_surroundings():
     assert text_of(html) == ["Title & more", "One two. Three", "Four five", "a", "b", "1 2"]
 
 
+def test_layout_around_an_article():
+    for names in ("overflow-hidden", "has-sidebar", "content-sidebar-wrap", "sidebar", "banner"):
+        assert text_of(f"<div class='{names}'><p>More</p><article><p>Story</p></article></div>") == ["Story"]
+        assert text_of(f"<main><div class='{names}'><article><p>Story</p></article></div></main>") == ["Story"]
+    for names in ("overflow-hidden", "has-sidebar", "content-sidebar-wrap"):
+        assert text_of(f"<body><div class='{names}'><p>Story</p></div>") == ["Story"]
+    for around in ("div hidden", "nav", "footer", "div style='display: none'", "div class=comment-list"):
+        assert text_of(f"<p>Story</p><{around}><article><p>Other</p></article></{around.split()[0]}>") == ["Story"]
+
+
+def test_comments_inside_an_article_go():
+    assert text_of("<article><p>Story</p><article class=comment><p>Nice!</p></article></article>") == ["Story"]
+
+
 def test_broken_and_odd_pages():
     assert text_of("") == [] and text_of("   ") == []
     assert text_of("plain text") == ["plain text"]
