@@ -6,7 +6,8 @@ meaning, and never for an article inside. For the rest, the pages of a host are
 into one style tree, whose nodes are paths of elements with their classes. A node's presentation is
 important if its children vary from page to page, and its content if its texts do; both are entropies
 with the number of pages as base. What looks and reads the same on page after page belongs to the site,
-not to the article, and such branches are removed from each page. Running text directly in an article
+not to the article, and such branches are removed from each page. Copies of one page count once, since
+they say nothing about what its site repeats. Running text directly in an article
 stays even on a site that shows one article many times.
 """
 
@@ -182,16 +183,21 @@ def _parse(pages: DataFrame) -> DataFrame:
         .withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit("")))
 
 
-def site_branches(parsed: DataFrame) -> DataFrame:
-    """(host, path, pages, importance) of every branch with text, from all pages of its host."""
-    texts = parsed.select("host", F.explode(F.expr(
-        "array_distinct(transform(blocks, b -> struct(b.path AS path, xxhash64(b.text) AS text)))")).alias("b")).select("host", "b.*")
+def site_branches(spark: SparkSession, parsed: DataFrame) -> DataFrame:
+    """(host, path, pages, importance) of every branch with text, from all different pages of its host."""
+    path = fresh_path(spark, "different-pages")
+    parsed.select("host", F.xxhash64("blocks").alias("copy"), "nodes", F.expr(
+        "array_distinct(transform(blocks, b -> struct(b.path AS path, xxhash64(b.text) AS text)))").alias("texts")) \
+        .groupBy("host", "copy").agg(F.first("texts").alias("texts"), F.first("nodes").alias("nodes")) \
+        .write.option("compression", "zstd").parquet(path)
+    different = spark.read.parquet(path)
+    texts = different.select("host", F.inline("texts"))
     # One more row for each page and path counts the pages.
-    paths = parsed.select("host", F.explode(F.expr("array_distinct(blocks.path)")).alias("path"))
+    paths = different.select("host", F.explode(F.expr("array_distinct(texts.path)")).alias("path"))
     pages = paths.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"))
     spread = texts.groupBy("host", "path", "text").agg(F.count(F.lit(1)).alias("n")) \
         .groupBy("host", "path").agg(F.avg(F.log("n")).alias("repeat"))
-    looks = parsed.select("host", F.inline("nodes")).groupBy("host", "path", "children").agg(F.count(F.lit(1)).alias("n")) \
+    looks = different.select("host", F.inline("nodes")).groupBy("host", "path", "children").agg(F.count(F.lit(1)).alias("n")) \
         .groupBy("host", F.col("path").alias("above")).agg(
             F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("s")) \
         .select("host", "above", F.when(F.col("m") > 1, 1 - F.col("s") / (F.col("m") * F.log("m"))).otherwise(1.0).alias("variety"))
@@ -211,7 +217,7 @@ def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     _parse(pages).write.option("compression", "zstd").parquet(path)
     parsed = spark.read.parquet(path)
     low = fresh_path(spark, "branches")
-    site_branches(parsed).where((F.col("pages") >= FEWEST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE)) \
+    site_branches(spark, parsed).where((F.col("pages") >= FEWEST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE)) \
         .groupBy("host").agg(F.collect_list("path").alias("low")).write.parquet(low)
     kept = F.filter("blocks", lambda b: (b["article"] & ~b["styled"])
                     | ~F.coalesce(F.array_contains("low", b["path"]), F.lit(False)))

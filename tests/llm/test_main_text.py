@@ -50,10 +50,18 @@ def test_broken_and_odd_pages():
 def test_branches_that_repeat_on_a_site_go(spark):
     rows = [(k, f"http://a.example/{k}", f"<body><div class=x1>Welcome to our site</div><div class=x2><p>Story {k}</p></div>", 1)
             for k in range(12)]
-    rows += [(k, "http://b.example/", "<article><p>One article</p><div class=q>Follow us</div></article>", 1) for k in range(20, 32)]
+    rows += [(k, "http://b.example/", f"<article><p>One article</p><div class=q>Follow us</div><p>Part {k}</p></article>", 1) for k in range(20, 32)]
     rows += [(40, "http://c.example/", "<body><div class=x1>Welcome to our site</div>", 1), (41, None, None, 1), (42, "x", "", 1), (42, "x", "", 1)]
     table = spark.createDataFrame(rows, "page_id long, url string, html string, host int")
     found = sorted((r.page_id, r.text) for r in main_text.extract_main_text(spark, table).collect())
-    assert found == [*((k, f"Story {k}") for k in range(12)), *((k, "One article") for k in range(20, 32)),
+    assert found == [*((k, f"Story {k}") for k in range(12)), *((k, f"One article\n\nPart {k}") for k in range(20, 32)),
                      (40, "Welcome to our site"), (41, ""), (42, ""), (42, "")]
     assert main_text.extract_main_text(spark, table.where(F.lit(False))).count() == 0
+
+
+def test_copies_of_a_page_count_once(spark):
+    pages = ["<article><div class=entry-content><p>Story {}</p></div></article>", "<body><div class=text><p>Story {}</p></div>"]
+    rows = [(k, f"http://{k % 2}.example/{k}", pages[k % 2].format(k % 4)) for k in range(80)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark, table).collect()}
+    assert found == {k: f"Story {k % 4}" for k in range(80)}
