@@ -38,6 +38,8 @@ _BLOCKS = frozenset("""address article aside blockquote body center dd details d
     figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody tfoot thead
     tr ul html head""".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Blocks that are text of the page even if all of it is links.
+_RUNNING = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
 _SPACED = frozenset("br td th option img".split())
 _DROPPED = frozenset("""nav footer aside form button select textarea script style noscript template iframe svg canvas
     object audio video head title dialog menu""".split())
@@ -81,14 +83,16 @@ class _Page(HTMLParser):
         self.text: list[str] = []
         self.linked = 0
         self.links = 0
+        self.anchors = 0
+        self.menu: list[int] = []  # links of each block that has little else and isn't running text, or 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, path, _, article, styled = self._block()
-            if article or 2 * self.linked <= len(text):
-                self.blocks.append((path, text, article, styled))
-        self.text, self.linked = [], 0
+            tag, path, _, article, styled = self._block()
+            self.blocks.append((path, text, article, styled))
+            self.menu.append(self.anchors if 2 * self.linked > len(text) and tag not in _RUNNING else 0)
+        self.text, self.linked, self.anchors = [], 0, 0
 
     def _block(self) -> tuple[str, str, int, bool, bool]:
         return next((e for e in reversed(self.open) if e[0] in _BLOCKS), ("", "", _KEPT, False, False))
@@ -133,6 +137,7 @@ class _Page(HTMLParser):
             self.children.setdefault(path, [])
         self.open.append((tag, path, dropped, inside, styled or article and bool(names)))
         self.links += tag == "a"
+        self.anchors += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -150,14 +155,18 @@ class _Page(HTMLParser):
 def parse_page(html: str) -> tuple[list[tuple[str, str, bool, bool]], dict[str, list[str]]]:
     """Text blocks (path, text, in article, styled there) and the child elements at each path.
 
-    If a page marks an article or a main part that holds text, only its blocks count.
+    If a page marks an article or a main part that holds text, only its blocks count. On other pages, a list
+    of links before all other text is a menu. Later lists may be sources, so only the style tree removes them.
     """
     page = _Page()
     page.feed(_UNFINISHED.sub("", html))
     page.close()
     page._end_block()
     inside = [b for b in page.blocks if b[2]]
-    return inside or page.blocks, page.children
+    if inside:
+        return inside, page.children
+    begin = next((k for k, links in enumerate(page.menu) if not links), 0)
+    return page.blocks[begin if sum(page.menu[:begin]) > 1 else 0:], page.children
 
 
 _BLOCK_TYPE = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("article", pa.bool_()), ("styled", pa.bool_())]))

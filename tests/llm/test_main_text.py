@@ -36,6 +36,14 @@ def test_comments_inside_an_article_go():
     assert text_of("<article><p>Story</p><article class=comment><p>Nice!</p></article></article>") == ["Story"]
 
 
+def test_links_outside_articles():
+    menu = "<ul><li><a href=/>Home</a><li><a href=/n>News</a></ul>"
+    story = "<h1><a href=/1>Title</a></h1><p><a href=/2>All of it a link</a></p><ul><li><a href=/3>Source 1</a><li><a href=/4>Source 2</a></ul>"
+    kept = ["Title", "All of it a link", "Source 1", "Source 2"]
+    assert text_of(f"<body>{story}") == text_of(f"<body>{menu}{story}") == kept
+    assert text_of(f"<body>{menu}") == ["Home", "News"]
+
+
 def test_broken_and_odd_pages():
     assert text_of("") == [] and text_of("   ") == []
     assert text_of("plain text") == ["plain text"]
