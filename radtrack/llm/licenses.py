@@ -4,7 +4,8 @@ Documents and license texts are cut into words. Each pair of neighbouring words
 joins all pairs of all documents to their places in the license texts. A license that stands in a
 document leaves its hits on one diagonal: place in the document less place in the text is the same for
 all of them. Hits are counted for each diagonal. A few words put in or left out move the rest to a
-neighbouring diagonal, so neighbours are merged before the covered share of the license is verified.
+neighbouring diagonal, so neighbours are merged before the covered share of the license is verified: each of its word pairs counts
+once, however often the document repeats it.
 
 Everything runs as DataFrame expressions. The license texts are a fixed part of this module, so they
 are sent to all tasks whatever the corpus.
@@ -20,7 +21,7 @@ from radtrack.sources.tables import read_table
 #: Names that count wherever their words stand in a row.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Openings and grants by which license texts are known when their name is missing.
+#: Openings and grants by which license texts are known when their name is missing, of at most 65 words.
 TEXTS = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
            "associated documentation files, to deal in the Software without restriction, including without limitation "
@@ -76,14 +77,14 @@ def scan_licenses(spark: SparkSession, docs: DataFrame) -> DataFrame:
     hits = entries.join(F.broadcast(_templates(spark)), "hash", "left").where("place = 0 OR template IS NOT NULL")
     diagonals = hits.groupBy("own", "n_words", "template", "label", "named", "pairs",
                              (F.col("place") - 1 - F.col("offset")).alias("diagonal")) \
-        .agg(F.count(F.lit(1)).alias("votes"), F.min("offset").alias("low"), F.max("offset").alias("high"))
+        .agg(F.expr("bit_or(shiftleft(1L, offset))").alias("found"))
     # A name needs all its pairs on one diagonal. A text may be spread over neighbouring ones.
-    diagonals = diagonals.where("template IS NULL OR NOT named OR votes = pairs")
+    diagonals = diagonals.where("template IS NULL OR NOT named OR bit_count(found) = pairs")
     by_place = Window.partitionBy("own", "template").orderBy("diagonal")
     apart = F.col("named") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_place) > NEIGHBOURS, F.lit(True))
     merged = diagonals.withColumn("apart", apart.cast("int")).withColumn("match", F.sum("apart").over(by_place)) \
         .groupBy("own", "n_words", "template", "label", "named", "pairs", "match").agg(
-            F.min("diagonal").alias("begin"), F.least(F.sum("votes"), F.max("high") - F.min("low") + 1).alias("votes"))
+            F.min("diagonal").alias("begin"), F.bit_count(F.bit_or("found")).alias("votes"))
     share = F.col("votes") / F.col("pairs")
     verified = merged.withColumn("share", F.when(share >= LEAST_SHARE, share))
     name = F.col("named") & F.col("share").isNotNull()

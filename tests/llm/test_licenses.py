@@ -39,3 +39,12 @@ def test_texts_with_changes(spark, documents):
     found = sorted((r.doc_id, r.labels, r.base_labels, round(r.score, 1)) for r in licenses.scan_licenses(spark, rows).collect())
     assert found == [(1, "mit", "", 1.0), (2, "mit", "", 0.9), (3, "", "", 0.0), (4, "", "", 0.0), (5, "mit", "", 1.0), (5, "mit", "", 1.0)]
     assert licenses.scan_licenses(spark, rows.where(F.lit(False))).count() == 0
+
+
+def test_repeated_phrases_count_once(spark, documents):
+    text = "this work" + " creative commons attribution" * 3
+    assert [(r.labels, r.score) for r in licenses.scan_licenses(spark, documents([text])).collect()] == [("", 0.0)]
+
+
+def test_word_pairs_of_each_text_fit_into_64_bits(spark):
+    assert licenses._templates(spark).where("pairs > 64").count() == 0
