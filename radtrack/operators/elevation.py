@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 COORD = ["latitude", "longitude"]
 _ZERO = "__zero"
-_EXACT = [*COORD, _ZERO]
+EXACT = [*COORD, _ZERO]
 NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -74,13 +74,13 @@ def usable_replies(replies: DataFrame) -> DataFrame:
         .select("request_id", "latitude", "longitude", "elevation", "requested_at")
 
 
-def _with_zero_signs(df: DataFrame) -> DataFrame:
+def with_zero_signs(df: DataFrame) -> DataFrame:
     """Add the signs of zero coordinates as a key, since groups and joins take -0.0 and 0.0 as one."""
     negative = lambda c: ((F.col(c) == 0) & F.col(c).cast("string").startswith("-")).cast("int")
     return df.withColumn(_ZERO, negative("latitude") + 2 * negative("longitude"))
 
 
-def _without_zero_signs(df: DataFrame) -> DataFrame:
+def without_zero_signs(df: DataFrame) -> DataFrame:
     """Give grouped coordinates the signs of their zeros back."""
     signed = lambda c, bit: F.when(F.col(_ZERO).bitwiseAND(bit) != 0, -0.0).otherwise(F.col(c))
     return df.withColumns({"latitude": signed("latitude", 1), "longitude": signed("longitude", 2)}).drop(_ZERO)
@@ -96,8 +96,8 @@ def elevation_table(replies: DataFrame) -> DataFrame:
     parsed = reply_outcomes(replies)
     ok = F.col("outcome") == "ok"
     first = F.min(F.when(ok, F.struct("requested_at", "request_id", "elevation")))
-    agg = _with_zero_signs(parsed).groupBy(*_EXACT).agg(first.alias("__f"), F.count(F.lit(1)).alias("replies"))
-    return _without_zero_signs(agg.where(F.col("__f").isNotNull())).select(
+    agg = with_zero_signs(parsed).groupBy(*EXACT).agg(first.alias("__f"), F.count(F.lit(1)).alias("replies"))
+    return without_zero_signs(agg.where(F.col("__f").isNotNull())).select(
         *COORD,
         F.col("__f.elevation").alias("elevation"),
         F.col("__f.request_id").alias("request_id"),
@@ -113,8 +113,8 @@ def cache_resolved(cache: DataFrame) -> DataFrame:
     """
     more = [c for c in cache.columns if c == "source"]
     first = F.min(F.struct("resolved_at", "elevation", *more))
-    known = _with_zero_signs(cache.where(F.col("elevation").isNotNull()))
-    return _without_zero_signs(known.groupBy(*_EXACT).agg(first.alias("__f"))).select(
+    known = with_zero_signs(cache.where(F.col("elevation").isNotNull()))
+    return without_zero_signs(known.groupBy(*EXACT).agg(first.alias("__f"))).select(
         *COORD, F.col("__f.elevation").alias("elevation"), F.col("__f.resolved_at").alias("resolved_at"), *[F.col(f"__f.{c}").alias(c) for c in more])
 
 
@@ -129,7 +129,7 @@ def merged_elevations(cache: DataFrame, replies: DataFrame) -> DataFrame:
     c = cache_resolved(cache)
     c = c.withColumn("source", F.coalesce("source", F.lit("cache")) if "source" in c.columns else F.lit("cache"))
     r = elevation_table(replies).select(*COORD, "elevation", "resolved_at").withColumn("source", F.lit("reply"))
-    fresh = _with_zero_signs(r).join(_with_zero_signs(c).select(*_EXACT), _EXACT, "left_anti").select(*r.columns)
+    fresh = with_zero_signs(r).join(with_zero_signs(c).select(*EXACT), EXACT, "left_anti").select(*r.columns)
     return c.unionByName(fresh)
 
 
@@ -146,11 +146,11 @@ def lookup_keys(device_days: DataFrame, cache: DataFrame | None = None) -> DataF
     """Distinct coordinates with an unknown height that the cache has not resolved, with row counts."""
     need = device_days.where(missing_height(device_days) & F.col("latitude").isNotNull()
                              & F.col("longitude").isNotNull())
-    keys = _with_zero_signs(need).groupBy(*_EXACT).agg(F.count(F.lit(1)).alias("rows"))
+    keys = with_zero_signs(need).groupBy(*EXACT).agg(F.count(F.lit(1)).alias("rows"))
     if cache is not None:
-        known = _with_zero_signs(cache.where(F.col("elevation").isNotNull())).select(*_EXACT)
-        keys = keys.join(known, _EXACT, "left_anti")
-    return _without_zero_signs(keys).select(*COORD, "rows")
+        known = with_zero_signs(cache.where(F.col("elevation").isNotNull())).select(*EXACT)
+        keys = keys.join(known, EXACT, "left_anti")
+    return without_zero_signs(keys).select(*COORD, "rows")
 
 
 def backfill(device_days: DataFrame, elevations: DataFrame) -> DataFrame:
@@ -164,13 +164,19 @@ def backfill(device_days: DataFrame, elevations: DataFrame) -> DataFrame:
     todo = device_days.where(gap)
     done = device_days.where(~gap).withColumn(
         "height", F.when(~F.isnan("height"), F.col("height")))
-    lookup = _with_zero_signs(elevations).select(*_EXACT, F.col("elevation").alias("__elevation"))
+    lookup = with_zero_signs(elevations).select(*EXACT, F.col("elevation").alias("__elevation"))
     # With a stored lookup, both sides are shuffled for this join alone, so a coordinate with many rows can be split.
-    filled = _with_zero_signs(todo).join(lookup, _EXACT, "left").select(
+    filled = with_zero_signs(todo).join(lookup, EXACT, "left").select(
         *[F.col("__elevation").alias(c) if c == "height" else F.col(c) for c in cols])
     return done.select(*cols).unionByName(filled)
 
 
+def fillable_rows(device_days: DataFrame, elevations: DataFrame) -> DataFrame:
+    """Rows with an unknown height whose coordinate is among ``elevations``."""
+    gap = device_days.where(missing_height(device_days) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return with_zero_signs(gap).join(with_zero_signs(elevations).select(*EXACT), EXACT, "left_semi").select(*device_days.columns)
+
+
 def resolved_elevations(cache: DataFrame, replies: DataFrame | None) -> DataFrame:
     """Elevation per coordinate: the cache's earliest answer, else the earliest usable reply."""
     if replies is None:

@@ -5,10 +5,13 @@
   skips finished ranges and rewrites any range whose write did not finish.
   Output lives under a folder named for the range grid (origin and length),
   so a run with another grid writes a complete new set.
-* ``update_movement`` recomputes only the devices that have rows in newly
-  arrived chunk files and keeps every other device's rows as they are.
+* ``apply_chunk_files`` recomputes only the devices that have rows in newly
+  arrived chunk files.
 * ``merge_new_elevations`` fills rows whose coordinate has just become
-  resolvable and leaves all other rows unchanged.
+  resolvable.
+
+The last two work on device-day tables in buckets of devices (``sources.buckets``)
+and write only the buckets in which a row changes.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from radtrack.operators import chunks as chunk_reports
 from radtrack.operators import elevation, extract, movement
 from radtrack.session import fresh_path
-from radtrack.sources import files
+from radtrack.sources import buckets, files
 from radtrack.sources.ranges import range_bounds
 
 
@@ -55,63 +58,70 @@ def resumable_extract(spark: SparkSession, measurements: DataFrame, out_dir: str
     return f"{folder}/chunks"
 
 
-def update_movement(spark: SparkSession, existing: DataFrame, all_chunks: DataFrame, new_files: list[str],
-                    applied: DataFrame | None = None) -> DataFrame:
-    """The device-day table after adding ``new_files`` of ``all_chunks`` to ``existing``.
+def replace_devices(spark: SparkSession, table: str, touched: DataFrame, rows: DataFrame) -> list[int]:
+    """Make ``rows`` all that the table at ``table`` holds of the devices in ``touched``; return the buckets written."""
+    some = buckets.touched_buckets(touched.select(buckets.bucket_of("device_id").alias("bucket")))
+    kept = buckets.read_buckets(spark, table, some).join(touched, "device_id", "left_anti")
+    new = rows.withColumn("bucket", buckets.bucket_of("device_id"))
+    buckets.replace_buckets(spark, table, kept.unionByName(new), some)
+    return some
+
 
-    Devices without rows in the new files keep their rows; devices with new
-    rows are recomputed from all their rows, old and new, because smoothing
-    and the previous-row comparison depend on neighbouring days.  Files
-    listed in ``applied`` are not applied again.
+def apply_chunk_files(spark: SparkSession, table: str, all_chunks: DataFrame, new_files: list[str]) -> list[int]:
+    """Bring the device-day table at ``table`` up to date with ``new_files`` of ``all_chunks``; return the buckets written.
+
+    Devices with rows in the new files are recomputed from all their rows, old
+    and new, because smoothing and the previous-row comparison depend on
+    neighbouring days.  Files that were applied before, as recorded beside the
+    table, are not applied again.
     """
+    record = f"{table.rstrip('/')}_applied"
     fresh = list(new_files)
-    if applied is not None:
-        seen = {r["source_file"] for r in applied.select("source_file").distinct().collect()}
+    if files.path_exists(spark, record):
+        seen = {r["source_file"] for r in spark.read.parquet(record).where(F.col("source_file").isin(fresh)).collect()}
         fresh = [f for f in fresh if f not in seen]
     if not fresh:
-        return existing
+        return []
     typed = movement.typed_chunk_rows(all_chunks)
-    touched = typed.where(F.col("source_file").isin(fresh) & F.col("device_id").isNotNull()
-                          & F.col("measurement_day").isNotNull()).select("device_id").distinct()
-    recomputed = movement.movement_days(typed.join(touched, "device_id", "left_semi"))
-    kept = existing.join(touched, "device_id", "left_anti")
-    return kept.unionByName(recomputed.select(*existing.columns))
+    path = fresh_path(spark, "touched_devices")
+    typed.where(F.col("source_file").isin(fresh) & F.col("device_id").isNotNull() & F.col("measurement_day").isNotNull()) \
+        .select("device_id").distinct().write.parquet(path)
+    touched = spark.read.parquet(path)
+    written = replace_devices(spark, table, touched, movement.movement_days(typed.join(touched, "device_id", "left_semi")))
+    spark.createDataFrame([(f,) for f in fresh], "source_file string").write.mode("append").parquet(record)
+    return written
 
 
 def incremental_movement_update(spark: SparkSession, chunks: DataFrame) -> DataFrame:
-    """Label the older chunk files, then apply the files of the latest range start as new arrivals.
-
-    The device-day table and the list of applied files are stored under the
-    shared folder; applying the same files again leaves the table unchanged.
-    """
+    """Label the older chunk files, then apply the files of the latest range start as new arrivals."""
     named = chunk_reports.chunk_files(chunks).where(F.col("range_start").isNotNull())
     latest = named.agg(F.max("range_start").alias("m")).collect()[0]["m"]
     new_files = [] if latest is None else [
         r["source_file"] for r in named.where(F.col("range_start") == F.lit(latest)).select("source_file").collect()]
     old = chunks.where(~F.col("source_file").isin(new_files)) if new_files else chunks
     table = fresh_path(spark, "device_days")
-    movement.chunk_movement_days(old).write.parquet(table)
-    applied_path = f"{table}_applied"
-    updated = update_movement(spark, spark.read.parquet(table), chunks, new_files)
-    files.replace_table(spark, updated, table)
-    spark.createDataFrame([(f,) for f in new_files], "source_file string").write.mode("append").parquet(applied_path)
-    again = update_movement(spark, spark.read.parquet(table), chunks, new_files, spark.read.parquet(applied_path))
-    return again
+    buckets.write_buckets(movement.chunk_movement_days(old), table)
+    apply_chunk_files(spark, table, chunks, new_files)
+    return buckets.read_buckets(spark, table).drop("bucket")
+
 
+def merge_new_elevations(spark: SparkSession, table: str, cache: DataFrame, replies: DataFrame) -> list[int]:
+    """Fill rows of the backfilled table at ``table`` whose coordinate only the replies resolve; return the buckets written.
 
-def merge_new_elevations(filled: DataFrame, cache: DataFrame, replies: DataFrame) -> DataFrame:
-    """Fill rows of an already backfilled table whose coordinate only the replies resolve."""
-    fresh = elevation.elevation_table(replies).join(
-        elevation.cache_resolved(cache).select(*elevation.COORD), elevation.COORD, "left_anti")
-    return elevation.backfill(filled, fresh.select(*elevation.COORD, "elevation"))
+    The elevations are stored first, since finding the buckets and filling them both need them.
+    """
+    path = fresh_path(spark, "new_elevations")
+    elevation.merged_elevations(cache, replies).where("source = 'reply'").write.parquet(path)
+    fresh = spark.read.parquet(path)
+    days = buckets.read_buckets(spark, table)
+    some = buckets.touched_buckets(elevation.fillable_rows(days, fresh))
+    buckets.replace_buckets(spark, table, elevation.backfill(buckets.read_buckets(spark, table, some), fresh), some)
+    return some
 
 
-def backfill_merge(spark: SparkSession, device_days: DataFrame, cache: DataFrame,
-                   replies: DataFrame) -> DataFrame:
-    """Backfill a copy of ``device_days`` from the cache, then merge newly usable replies into it (twice)."""
+def backfill_merge(spark: SparkSession, device_days: DataFrame, cache: DataFrame, replies: DataFrame) -> DataFrame:
+    """Backfill a copy of ``device_days`` from the cache, then merge newly usable replies into it."""
     table = fresh_path(spark, "device_days_filled")
-    elevation.backfill(device_days, elevation.cache_resolved(cache)).write.parquet(table)
-    for _ in range(2):
-        merged = merge_new_elevations(spark.read.parquet(table), cache, replies)
-        files.replace_table(spark, merged, table)
-    return spark.read.parquet(table)
+    buckets.write_buckets(elevation.backfill(device_days, elevation.cache_resolved(cache)), table)
+    merge_new_elevations(spark, table, cache, replies)
+    return buckets.read_buckets(spark, table).drop("bucket")

@@ -18,7 +18,7 @@ from radtrack.functions.text import shortest_decimal
 from radtrack.functions.wkb import with_point
 from radtrack.operators import chunks as chunk_reports
 from radtrack.operators import elevation, extract, movement, readings, trajectory
-from radtrack.plans import incremental, pipelines
+from radtrack.plans import incremental, pipelines, refresh
 from radtrack.session import fresh_path
 from radtrack.sources import files, tables
 from radtrack.sources.ranges import range_partitioned_read
@@ -134,6 +134,18 @@ def device_day_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def refresh_after_uploads(spark: SparkSession, folder: str, since: dt.datetime = dt.datetime(2016, 7, 1)) -> DataFrame:
+    """Device-days that the readings uploaded from ``since`` on added or changed.
+
+    Chunk files and device-days of the readings uploaded before are built
+    first, then refreshed.  Readings without an upload time count as new.
+    """
+    readings_table = tables.measurements(spark, folder)
+    old = F.coalesce(F.col("uploaded_at") < F.lit(since).cast("timestamp_ntz"), F.lit(False))
+    store = refresh.start_store(spark, readings_table.where(old), fresh_path(spark, "movement_store"), as_of=AS_OF)
+    return refresh.refresh(spark, store, readings_table, readings_table.where(~old), as_of=AS_OF)
+
+
 def incremental_movement_update(spark: SparkSession, folder: str) -> DataFrame:
     """Label the older chunk files, then merge in the newest ones device by device."""
     return incremental.incremental_movement_update(spark, tables.daily_chunks(spark, folder))
@@ -274,9 +286,7 @@ def backfill_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
                                            tables.elevation_replies(spark, folder))
     missing = elevation.missing_height(days)
     coord = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    need = days.where(missing & coord).groupBy("device_id", *elevation.COORD).agg(F.count(F.lit(1)).alias("__n"))
-    fill = need.join(lookup.select(*elevation.COORD), elevation.COORD, "left_semi") \
-        .groupBy("device_id").agg(F.sum("__n").alias("fillable"))
+    fill = elevation.fillable_rows(days, lookup).groupBy("device_id").agg(F.count(F.lit(1)).alias("fillable"))
     base = days.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(missing).alias("missing"),
         F.count_if(missing & ~coord).alias("no_coordinate"))
@@ -291,25 +301,26 @@ def elevation_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     cache = tables.elevation_cache(spark, folder).where(F.col("elevation").isNotNull()) \
         .select(*elevation.COORD, "elevation", F.lit("cache").alias("src"))
     cands = replies.unionByName(cache)
-    agg = cands.groupBy(*elevation.COORD).agg(
+    agg = elevation.with_zero_signs(cands).groupBy(*elevation.EXACT).agg(
         F.count(F.lit(1)).alias("answers"), F.count_distinct("elevation").alias("distinct_values"),
         F.min("elevation").alias("min_elevation"), F.max("elevation").alias("max_elevation"),
         F.count_distinct("src").alias("__k"), F.min("src").alias("__s"))
-    return agg.where(F.col("distinct_values") >= 2).select(
+    return elevation.without_zero_signs(agg.where(F.col("distinct_values") >= 2)).select(
         *elevation.COORD, "answers", "distinct_values", "min_elevation", "max_elevation",
         F.when(F.col("__k") == 2, F.lit("both")).otherwise(F.col("__s")).alias("sources"))
 
 
 def reply_retry_profile(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = elevation.reply_outcomes(tables.elevation_replies(spark, folder))
+    parsed = elevation.with_zero_signs(elevation.reply_outcomes(tables.elevation_replies(spark, folder)))
     ok = F.col("outcome") == "ok"
-    first_ok = F.min(F.when(ok, F.struct("requested_at", "request_id"))).over(Window.partitionBy(*elevation.COORD))
+    first_ok = F.min(F.when(ok, F.struct("requested_at", "request_id"))).over(Window.partitionBy(*elevation.EXACT))
     before = F.col("__f").isNull() | (F.struct("requested_at", "request_id") < F.col("__f"))
-    return parsed.select(*elevation.COORD, "requested_at", "request_id", first_ok.alias("__f")) \
-        .groupBy(*elevation.COORD).agg(
+    profile = parsed.select(*elevation.EXACT, "requested_at", "request_id", first_ok.alias("__f")) \
+        .groupBy(*elevation.EXACT).agg(
             F.count(F.lit(1)).alias("attempts"), F.count("__f").cast("boolean").alias("resolved"),
             F.min("requested_at").alias("first_request"), F.min("__f.requested_at").alias("first_success"),
             F.count_if(before).alias("failures_before"))
+    return elevation.without_zero_signs(profile)
 
 
 def measurements_to_filled_days(spark: SparkSession, folder: str) -> DataFrame:

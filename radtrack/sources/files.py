@@ -1,16 +1,21 @@
 """CSV chunk files and table writes.
 
-* Chunk files: one folder per date range (``chunk=<label>``) holding CSV with
-  the extract's header.  Writing uses dynamic partition overwrite, so a
-  rewrite of a range replaces that range only, and Spark's commit protocol
-  never exposes a half-written file.
+* Chunk files: one CSV with the extract's header per date range, named
+  ``measurements_<start>_to_<end>.csv``, as the movement stage expects.  Spark
+  writes them to a fresh folder first and they are then moved into place, so
+  nobody reads a half-written file and a rewrite of some ranges leaves the
+  files of all others alone.
 * Tables are replaced by writing the new version to a fresh path and then
   swapping folders, so a failed job leaves the old version readable.
+* Replaced versions are kept: those of tables under a name with ``.old-``, those
+  of single files and folders under ``_replaced-...``, which readers skip.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,21 +30,26 @@ CHUNK_FIELDS = ["device_id", "unit", "location", "height", "measurement_day", "a
 _CHUNK_HEADER_TO_COLUMN = dict(zip(CHUNK_HEADERS, CHUNK_FIELDS))
 
 
+# The range in a chunk file's name; a range written as several files numbers them.
+CHUNK_IN_NAME = r"^measurements_(.+?)(?:\.\d+)?\.csv(?:\.csv)?$"
+
+
 def write_chunk_csv(rows: DataFrame, out_dir: str, single_file: bool = True) -> None:
-    """Write text rows with a ``chunk`` column as one CSV folder per range.
+    """Write text rows with a ``chunk`` column as one CSV file per range, replacing the files of these ranges.
 
     With ``single_file`` each range is one file in day order, which puts a
     whole range in one write task; otherwise ranges are range-partitioned by
-    day, giving several files per range whose names sort in day order.
+    day, giving files ``measurements_<range>.<number>.csv`` in day order.
     """
+    spark = rows.sparkSession
     if single_file:
         laid_out = rows.repartition("chunk")
     else:
         laid_out = rows.repartitionByRange("chunk", "measurement_day")
     laid_out = laid_out.sortWithinPartitions("chunk", "measurement_day")
     renamed = laid_out.select("chunk", *[F.col(c).alias(h) for h, c in _CHUNK_HEADER_TO_COLUMN.items()])
-    (renamed.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    staging = f"{out_dir.rstrip('/')}.new-{uuid.uuid4().hex[:8]}"
+    (renamed.write
      .option("header", True)
      .option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False)
@@ -47,35 +57,48 @@ def write_chunk_csv(rows: DataFrame, out_dir: str, single_file: bool = True) ->
      .option("emptyValue", "")
      .option("nullValue", "")
      .partitionBy("chunk")
-     .csv(out_dir))
+     .csv(staging))
+    moves, written = {}, set()
+    for folder in list_names(spark, staging):
+        if folder.startswith("chunk="):
+            label = folder[len("chunk="):]
+            parts = [n for n in list_names(spark, f"{staging}/{folder}") if n.endswith(".csv")]
+            numbers = [""] if len(parts) == 1 else [f".{k:05d}" for k in range(len(parts))]
+            moves |= {f"measurements_{label}{k}.csv": f"{staging}/{folder}/{n}" for k, n in zip(numbers, parts)}
+            written.add(label)
+    stale = [n for n in list_names(spark, out_dir) if (m := re.match(CHUNK_IN_NAME, n)) and m[1] in written]
+    replace_parts(spark, out_dir, moves, stale)
+    remove_staging(spark, staging)
+
+
+CHUNK_FILE_SCHEMA = T.StructType([T.StructField(h, T.StringType()) for h in CHUNK_HEADERS])
 
 
-CHUNK_CSV_SCHEMA = T.StructType(
-    [T.StructField(h, T.StringType()) for h in CHUNK_HEADERS] + [T.StructField("chunk", T.StringType())]
-)
+def chunk_paths(spark: SparkSession, folder: str, labels: Iterable[str]) -> list[str]:
+    """The chunk files under ``folder`` whose range is one of ``labels``."""
+    wanted = set(labels)
+    return [f"{folder.rstrip('/')}/{n}" for n in list_names(spark, folder)
+            if (m := re.match(CHUNK_IN_NAME, n)) and m[1] in wanted]
 
 
-def read_chunk_csv(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
-    """Read every chunk CSV under ``folder`` as text rows with a ``source_file`` column.
+def read_chunk_csv(spark: SparkSession, source: str | list[str], glob: str = "measurements_*.csv") -> DataFrame:
+    """Read every chunk CSV in a folder, or the files of a list, as text rows with a ``source_file`` column.
 
     All fields stay text (the typed view is ``movement.typed_chunk_rows``);
     an empty field reads as the empty string.  ``source_file`` is the file's
-    own name, and ``chunk`` the range folder it lies in.
+    own name, and ``chunk`` the range in it.
     """
-    df = (spark.read.schema(CHUNK_CSV_SCHEMA)
+    df = (spark.read.schema(CHUNK_FILE_SCHEMA)
           .option("header", True)
           .option("escape", '"')
           .option("emptyValue", "")
           .option("nullValue", None)
           .option("pathGlobFilter", glob)
-          .option("recursiveFileLookup", False)
-          .csv(folder))
-    out = df.select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
-        "chunk",
-        *[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(c) for h, c in _CHUNK_HEADER_TO_COLUMN.items()],
-    )
-    return out
+          .csv(source))
+    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    return df.select(
+        name.alias("source_file"), F.regexp_extract(name, CHUNK_IN_NAME, 1).alias("chunk"),
+        *[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(c) for h, c in _CHUNK_HEADER_TO_COLUMN.items()])
 
 
 def write_device_days_csv(text_rows: DataFrame, path: str) -> None:
@@ -104,6 +127,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders directly under ``folder``, sorted; none if it does not exist."""
+    fs, p = _fs(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def replace_parts(spark: SparkSession, target: str, moves: dict[str, str], stale: Iterable[str] = ()) -> None:
+    """Give each path in ``moves`` its name (the key) under the folder ``target``, and set ``stale`` names aside.
+
+    What had one of these names before goes to a new folder ``_replaced-...`` there.  Only names are changed, no
+    data is copied, and everything else under ``target`` stays as it is.
+    """
+    target = target.rstrip("/")
+    fs, root = _fs(spark, target)
+    fs.mkdirs(root)
+    path = lambda p: _fs(spark, p)[1]
+    aside = f"{target}/_replaced-{uuid.uuid4().hex[:8]}"
+    for name in sorted({*moves, *stale}):
+        old = path(f"{target}/{name}")
+        had = fs.exists(old)
+        if had:
+            fs.mkdirs(path(aside))
+            if not fs.rename(old, path(f"{aside}/{name}")):
+                raise OSError(f"could not move {target}/{name} aside")
+        if name in moves:
+            moved = False
+            try:
+                moved = fs.rename(path(moves[name]), old)
+            finally:
+                if had and not moved:
+                    fs.rename(path(f"{aside}/{name}"), old)
+            if not moved:
+                raise OSError(f"could not move {moves[name]} to {target}/{name}")
+
+
+def remove_staging(spark: SparkSession, staging: str) -> None:
+    """Delete what is left of a folder that this run wrote and then emptied by ``replace_parts``."""
+    fs, made_here = _fs(spark, staging)
+    fs.delete(made_here, True)
+
+
 def _swap_in(spark: SparkSession, staging: str, target: str) -> str:
     """Give the folder ``staging`` the name ``target``; if that fails, the old version gets its name back."""
     fs, tgt = _fs(spark, target)
@@ -136,9 +200,6 @@ def replace_table(spark: SparkSession, df: DataFrame, target: str, fmt: str = "p
     return _swap_in(spark, staging, target)
 
 
-CHUNK_FILE_SCHEMA = T.StructType([T.StructField(h, T.StringType()) for h in CHUNK_HEADERS])
-
-
 def read_chunk_csv_stream(spark: SparkSession, folder: str, files_per_batch: int = 10) -> DataFrame:
     """Chunk CSV files arriving in ``folder`` as a stream of text rows with ``source_file``."""
     df = (spark.readStream.schema(CHUNK_FILE_SCHEMA)

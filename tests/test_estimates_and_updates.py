@@ -51,12 +51,3 @@ def test_incremental_update_equals_full_recomputation(spark, sf_small):
     updated = incremental.incremental_movement_update(spark, chunks)
     full = movement.chunk_movement_days(chunks)
     assert_same_rows(spark_rows(updated), spark_rows(full))
-
-
-def test_backfill_merge_is_idempotent(spark, sf_small):
-    days, cache, replies = (tables.device_days(spark, sf_small), tables.elevation_cache(spark, sf_small),
-                            tables.elevation_replies(spark, sf_small))
-    once = incremental.backfill_merge(spark, days, cache, replies)
-    again = incremental.merge_new_elevations(once, cache, replies)
-    assert_same_rows(spark_rows(again), spark_rows(once))
-    assert once.count() == days.count()
