@@ -134,6 +134,25 @@ def daily_average(df: DataFrame, extra_keys: list[str] | None = None) -> DataFra
     return out.select(*(list(extra_keys or []) + DAILY_KEYS), "average_value", "readings", "valued")
 
 
+def daily_sums(df: DataFrame) -> DataFrame:
+    """The groups of ``daily_average`` with the sum of their values, so that several parts can be put together."""
+    clean = nan_to_null(df, "height", "value").withColumn("measurement_day", F.to_date("captured_at"))
+    return _summed(clean, F.sum("value"), F.count(F.lit(1)), F.count("value"))
+
+
+def average_of_sums(parts: DataFrame) -> DataFrame:
+    """``daily_average`` of all readings that went into parts of ``daily_sums``."""
+    return _summed(parts, F.sum("total"), F.sum("readings"), F.sum("valued")).select(
+        *DAILY_KEYS, F.try_divide("total", "valued").alias("average_value"), "readings", "valued")
+
+
+def _summed(df: DataFrame, total: Column, readings: Column, valued: Column) -> DataFrame:
+    keys = [k if k != "height" else "__height" for k in DAILY_KEYS]
+    return df.withColumn("__height", F.col("height")).groupBy(*keys).agg(
+        F.min("height").alias("height"), total.alias("total"), readings.alias("readings"), valued.alias("valued")) \
+        .select(*DAILY_KEYS, "total", "readings", "valued")
+
+
 def export_text(df: DataFrame, value: str = "value") -> DataFrame:
     """Text form of readings as the extract writes them.
 

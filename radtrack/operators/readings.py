@@ -298,18 +298,23 @@ def device_sessions(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.sum("readings").alias("readings"), F.sum("valued").alias("valued")).drop("__sid")
 
 
-def stream_watermarks(df: DataFrame, lateness_days: int = 3) -> DataFrame:
+def progress_time() -> Column:
+    """The capture time of readings that advance the stream: on or after the origin, not after their own upload."""
+    counts = (F.col("captured_at") >= _origin()) & (F.col("captured_at") <= F.col("uploaded_at"))
+    return F.when(counts, F.col("captured_at"))
+
+
+def stream_watermarks(df: DataFrame, lateness_days: int = 3, latest: dt.datetime | None = None) -> DataFrame:
     """Each row's watermark in upload order: ``lateness_days`` before the largest earlier capture time.
 
-    Only rows captured on or after the origin and not after their own upload
+    ``latest`` is the largest capture time before the first row, if any.  Only rows captured on or after the origin and not after their own upload
     advance it.  The running maximum is a bucketed prefix scan: rows are
     grouped by upload hour, each hour's maximum is carried forward over the
     (small) table of hours, and within an hour a window adds the rows before.
     Rows with a NULL upload time get a NULL watermark.
     """
     judged = df.where(F.col("uploaded_at").isNotNull())
-    counts = (F.col("captured_at") >= _origin()) & (F.col("captured_at") <= F.col("uploaded_at"))
-    staged = judged.withColumn("__c", F.when(counts, F.col("captured_at"))) \
+    staged = judged.withColumn("__c", progress_time()) \
         .withColumn("__b", F.date_trunc("hour", F.col("uploaded_at")).cast("timestamp_ntz"))
     per_bucket = staged.groupBy("__b").agg(F.max("__c").alias("__bmax"))
     wb = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
@@ -317,13 +322,22 @@ def stream_watermarks(df: DataFrame, lateness_days: int = 3) -> DataFrame:
     w = Window.partitionBy("__b").orderBy("uploaded_at", "id").rowsBetween(Window.unboundedPreceding, -1)
     inside = staged.withColumn("__in", F.max("__c").over(w))
     joined = inside.join(carry, "__b", "left")
-    top = F.greatest(F.col("__in"), F.col("__carry"))
+    top = F.greatest(F.col("__in"), F.col("__carry"), F.lit(latest).cast("timestamp_ntz"))
     return joined.withColumn("watermark", top - F.expr(f"INTERVAL {int(lateness_days)} DAYS")) \
         .drop("__b", "__c", "__in", "__carry")
 
 
-def late_stream_rows(df: DataFrame, lateness_days: int = 3) -> DataFrame:
-    marked = stream_watermarks(df, lateness_days)
+def on_time_rows(marked: DataFrame) -> DataFrame:
+    """Rows of ``stream_watermarks`` that aren't late; a reading without a capture time never is."""
+    return marked.where(~F.coalesce(F.col("captured_at") < F.col("watermark"), F.lit(False)))
+
+
+def late_rows(marked: DataFrame) -> DataFrame:
+    """Late rows of ``stream_watermarks`` with their watermark and the whole days they lie before it."""
     late = marked.where(F.col("captured_at") < F.col("watermark"))
     lag_days = F.floor((micros("watermark") - micros("captured_at")) / 86_400_000_000).cast("long")
     return late.select("id", "device_id", "captured_at", "uploaded_at", "watermark", lag_days.alias("lag_days"))
+
+
+def late_stream_rows(df: DataFrame, lateness_days: int = 3) -> DataFrame:
+    return late_rows(stream_watermarks(df, lateness_days))

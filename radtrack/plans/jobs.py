@@ -420,9 +420,7 @@ def daily_average_on_time(spark: SparkSession, folder: str) -> DataFrame:
     are dropped before averaging.  A reading without a capture time is never late.
     """
     marked = readings.stream_watermarks(tables.measurements(spark, folder))
-    late = F.coalesce(F.col("captured_at") < F.col("watermark"), F.lit(False))
-    on_time = marked.where(~late)
-    return extract.daily_average(extract.extractable(on_time))
+    return extract.daily_average(extract.extractable(readings.on_time_rows(marked)))
 
 
 def site_clusters(spark: SparkSession, folder: str) -> DataFrame:
