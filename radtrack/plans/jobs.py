@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from radtrack.functions.text import shortest_decimal
 from radtrack.functions.wkb import with_point
 from radtrack.operators import chunks as chunk_reports
-from radtrack.operators import elevation, extract, movement, readings, trajectory
+from radtrack.operators import elevation, extract, levels, movement, readings, trajectory
 from radtrack.plans import incremental, pipelines, refresh
 from radtrack.session import fresh_path
 from radtrack.sources import files, tables
@@ -440,3 +440,20 @@ def unresolved_height_estimate(spark: SparkSession, folder: str) -> DataFrame:
     from radtrack.operators.height_model import estimate_unresolved
     return estimate_unresolved(tables.device_days(spark, folder), tables.elevation_cache(spark, folder),
                                tables.elevation_replies(spark, folder))
+
+
+# --- levels ----------------------------------------------------------------------
+
+def elevated_level_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Device-days with an unusual rise over the sensor's recent level at the same place."""
+    return levels.elevated_days(tables.device_days(spark, folder))
+
+
+def colocated_sensor_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Levels of sensors that stood side by side, to find units that read too high or too low."""
+    return levels.colocated_ratios(tables.device_days(spark, folder))
+
+
+def radiation_trend_map(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast levels fall or rise in each 0.1-degree cell."""
+    return levels.trend_map(tables.measurements(spark, folder))
