@@ -142,11 +142,6 @@ def with_point(df: DataFrame, location: str = "location") -> DataFrame:
     )
 
 
-def hex_to_double(hex_be: Column) -> Column:
-    """IEEE-754 double from 16 big-endian hex digits; NULL for NaN and infinities."""
-    return _bits_to_double(F.conv(hex_be, 16, -10).cast("long"))
-
-
 def rows_where(df: DataFrame, flag: str) -> DataFrame:
     """Rows of ``df`` whose boolean column ``flag`` is true, as a generator step.
 

@@ -34,22 +34,14 @@ def _is_numeric_variant(v: Column) -> Column:
     return kind.isin(*NUMERIC_VARIANT_TYPES) | kind.startswith("DECIMAL")
 
 
-def reply_outcomes(replies: DataFrame) -> DataFrame:
-    """Classify each reply and extract the first result's elevation.
-
-    outcome: ``http_error`` (status not 200), ``bad_body`` (NULL, not a JSON
-    object, or no results list), ``empty`` (empty results),
-    ``no_elevation`` (first result without a numeric elevation) or ``ok``.
-    """
-    v = F.expr("try_parse_json(body)")
-    staged = replies.withColumn("__v", v)
-    body_kind = F.schema_of_variant(F.col("__v"))
+def _judged(replies: DataFrame) -> DataFrame:
+    """Replies with ``__outcome``, ``__elevation`` and ``__n``, the number of results, from status and body."""
+    staged = replies.withColumn("__v", F.expr("try_parse_json(body)"))
+    is_object = F.coalesce(F.schema_of_variant(F.col("__v")).startswith("OBJECT"), F.lit(False))
     results = F.expr("try_variant_get(__v, '$.results', 'array<variant>')")
-    staged = staged.withColumn("__obj", F.coalesce(body_kind.startswith("OBJECT"), F.lit(False))) \
-        .withColumn("__results", F.when(F.col("__obj"), results))
-    first_elev = F.expr("try_variant_get(__results[0], '$.elevation')")
-    staged = staged.withColumn("__n", F.size("__results")).withColumn(
-        "__e", F.when(F.col("__n") > 0, first_elev))
+    staged = staged.withColumn("__results", F.when(is_object, results))
+    first = F.expr("try_variant_get(__results[0], '$.elevation')")
+    staged = staged.withColumn("__n", F.size("__results")).withColumn("__e", F.when(F.col("__n") > 0, first))
     numeric = F.coalesce(_is_numeric_variant(F.col("__e")), F.lit(False))
     outcome = (
         F.when(F.col("status_code") != 200, F.lit("http_error"))
@@ -58,14 +50,27 @@ def reply_outcomes(replies: DataFrame) -> DataFrame:
         .when(~numeric, F.lit("no_elevation"))
         .otherwise(F.lit("ok"))
     )
-    return staged.select(
-        "request_id", "latitude", "longitude",
-        outcome.alias("outcome"),
-        F.when(numeric & (F.col("status_code") == 200), F.expr("try_variant_get(__e, '$', 'double')")).alias("elevation"),
-        F.when(F.col("__results").isNotNull(), F.col("__n")).cast("int").alias("result_count"),
-        "requested_at",
-        "status_code",
-    )
+    return staged.withColumns({
+        "__outcome": outcome,
+        "__elevation": F.when(numeric & (F.col("status_code") == 200), F.expr("try_variant_get(__e, '$', 'double')")),
+        "__n": F.when(F.col("__results").isNotNull(), F.col("__n")).cast("int")})
+
+
+def reply_outcomes(replies: DataFrame) -> DataFrame:
+    """Classify each reply and extract the first result's elevation.
+
+    outcome: ``http_error`` (status not 200), ``bad_body`` (NULL, not a JSON
+    object, or no results list), ``empty`` (empty results),
+    ``no_elevation`` (first result without a numeric elevation) or ``ok``.
+    """
+    return _judged(replies).select(
+        "request_id", "latitude", "longitude", F.col("__outcome").alias("outcome"), F.col("__elevation").alias("elevation"),
+        F.col("__n").alias("result_count"), "requested_at", "status_code")
+
+
+def with_elevation(answers: DataFrame) -> DataFrame:
+    """Add the ``elevation`` that each answer's status and body give, or NULL."""
+    return _judged(answers).select(*answers.columns, F.col("__elevation").alias("elevation"))
 
 
 def usable_replies(replies: DataFrame) -> DataFrame:
@@ -209,5 +214,6 @@ def request_elevations(keys: DataFrame, fetch, concurrency: int = 8) -> DataFram
             yield pd.DataFrame(out, columns=["request_id", "latitude", "longitude", "status_code", "body",
                                              "requested_at"])
 
-    distinct = keys.select(*COORD).distinct().withColumn("request_id", F.xxhash64(*COORD))
+    distinct = without_zero_signs(with_zero_signs(keys).select(*EXACT).distinct()).select(
+        *COORD, F.xxhash64(*[F.col(c).cast("string") for c in COORD]).alias("request_id"))
     return distinct.repartition(concurrency).mapInPandas(ask, REPLY_SCHEMA)

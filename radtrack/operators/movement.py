@@ -26,7 +26,7 @@ size grows with the number of days a device reported, not with its readings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from radtrack.functions import geodesy
@@ -60,18 +60,18 @@ def typed_chunk_rows(chunks: DataFrame) -> DataFrame:
     )
 
 
-def chunk_parse_failures(chunks: DataFrame) -> DataFrame:
-    """One row counting, per typed column, fields that are present but do not parse."""
-    def failed(parsed: Column, raw: str) -> Column:
-        return F.count_if(present(F.col(raw)).isNotNull() & parsed.isNull())
+def observed_chunk_rows(chunks: DataFrame, counts: Observation) -> DataFrame:
+    """``typed_chunk_rows`` that count into ``counts`` while they are computed.
 
-    return chunks.agg(
-        F.count(F.lit(1)).alias("rows"),
-        failed(parse_device_id(F.col("device_id")), "device_id").alias("bad_device_id"),
-        failed(parse_double(F.col("height")), "height").alias("bad_height"),
-        failed(parse_day(F.col("measurement_day")), "measurement_day").alias("bad_measurement_day"),
-        failed(parse_double(F.col("average_value")), "average_value").alias("bad_average_value"),
-    )
+    ``rows`` counts all rows, ``bad_<column>`` the fields that are present but do not parse.
+    """
+    parsed = {"device_id": parse_device_id, "height": parse_double, "measurement_day": parse_day, "average_value": parse_double}
+    staged = chunks.withColumns({f"__{c}": parse(F.col(c)) for c, parse in parsed.items()})
+    failed = [F.count_if(present(F.col(c)).isNotNull() & F.col(f"__{c}").isNull()).alias(f"bad_{c}") for c in parsed]
+    return staged.observe(counts, F.count(F.lit(1)).alias("rows"), *failed).select(
+        "source_file", F.col("__device_id").alias("device_id"), present(F.col("unit")).alias("unit"),
+        present(F.col("location")).alias("location"), F.col("__height").alias("height"),
+        F.col("__measurement_day").alias("measurement_day"), F.col("__average_value").alias("average_value"))
 
 
 def valid_device_rows(chunks: DataFrame) -> DataFrame:
@@ -88,19 +88,27 @@ def with_position(df: DataFrame) -> DataFrame:
     return with_point(df).drop("srid", "byte_order", "has_srid", "has_z")
 
 
-def quarantined_chunk_rows(chunks: DataFrame) -> DataFrame:
-    """Chunk rows that can't become device-days, text unchanged, with the first ``reason`` that applies.
+def judged_chunk_rows(chunks: DataFrame) -> DataFrame:
+    """Typed chunk rows with their position and the first ``reason`` that keeps them from becoming device-days.
 
     ``bad_device``: no usable device id; ``bad_day``: no valid date;
-    ``bad_location``: no decodable point.  All other rows are labelled.
+    ``bad_location``: no decodable point; NULL: the row can be used.  ``text``
+    holds the fields of unusable rows as they were.
     """
     reason = (
-        F.when(parse_device_id(F.col("device_id")).isNull(), "bad_device")
-        .when(parse_day(F.col("measurement_day")).isNull(), "bad_day")
+        F.when(F.col("device_id").isNull(), "bad_device")
+        .when(F.col("measurement_day").isNull(), "bad_day")
         .when(~F.col("location_valid"), "bad_location")
     )
-    judged = with_position(chunks).withColumn("reason", reason).withColumn("__bad", F.col("reason").isNotNull())
-    return rows_where(judged, "__bad").select(*chunks.columns, "reason")
+    typed = typed_chunk_rows(chunks.withColumn("source_file", F.struct(*chunks.columns)))
+    return with_position(typed).withColumn("reason", reason) \
+        .withColumn("text", F.when(F.col("reason").isNotNull(), F.col("source_file"))).drop("source_file", "location", "location_valid")
+
+
+def quarantined_chunk_rows(chunks: DataFrame) -> DataFrame:
+    """Chunk rows that can't become device-days, text unchanged, with their ``reason``."""
+    judged = judged_chunk_rows(chunks).withColumn("__bad", F.col("reason").isNotNull())
+    return rows_where(judged, "__bad").select("text.*", "reason")
 
 
 def split_valid_locations(df: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -55,12 +55,6 @@ def with_quarantine_reason(df: DataFrame) -> DataFrame:
         *[F.col("__location").alias(c) if c == "location" else F.col(c) for c in df.columns], "reason")
 
 
-def quarantined(df: DataFrame) -> DataFrame:
-    """Readings with a reason: id, device_id, reason."""
-    flagged = with_quarantine_reason(df).withColumn("__bad", F.col("reason").isNotNull())
-    return rows_where(flagged, "__bad").select("id", "device_id", "reason")
-
-
 def usable(df: DataFrame) -> DataFrame:
     """Readings without a quarantine reason, columns unchanged.
 

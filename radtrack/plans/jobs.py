@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radtrack.functions.text import shortest_decimal
@@ -21,6 +21,7 @@ from radtrack.operators import elevation, extract, levels, movement, readings, t
 from radtrack.plans import incremental, pipelines, refresh
 from radtrack.session import fresh_path
 from radtrack.sources import files, tables
+from radtrack.sources.elevation_service import ElevationService, RecordedReplies, request_missing
 from radtrack.sources.ranges import range_partitioned_read
 
 AS_OF = pipelines.AS_OF
@@ -84,8 +85,14 @@ def extract_resume(spark: SparkSession, folder: str) -> DataFrame:
 # --- chunk rows --------------------------------------------------------------
 
 def chunk_rows_typed(spark: SparkSession, folder: str) -> DataFrame:
-    """Chunk text rows with typed columns; missing tokens become NULL."""
-    return movement.typed_chunk_rows(tables.daily_chunks(spark, folder))
+    """Chunk text rows with typed columns, stored; missing tokens become NULL.
+
+    Fields that do not parse are counted in the same scan, into a one-row table beside the rows.
+    """
+    path, counts = fresh_path(spark, "typed_chunk_rows"), Observation()
+    movement.observed_chunk_rows(tables.daily_chunks(spark, folder), counts).write.parquet(path)
+    spark.createDataFrame([counts.get]).write.parquet(f"{path}_parse_failures")
+    return spark.read.parquet(path)
 
 
 def chunk_load_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,10 +125,9 @@ def device_day_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def chunk_movement_days(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled device-days from all chunk rows, also written as CSV; unusable rows go to a quarantine table."""
-    device_day_quarantine(spark, folder)
-    labelled = movement.chunk_movement_days(tables.daily_chunks(spark, folder))
+    good, _ = files.write_judged(movement.judged_chunk_rows(tables.daily_chunks(spark, folder)), fresh_path(spark, "judged_chunk_rows"))
     path = fresh_path(spark, "device_days")
-    labelled.write.parquet(path)
+    movement.label_device_days(movement.device_day_summary(good)).write.parquet(path)
     stored = spark.read.parquet(path)
     files.write_device_days_csv(device_day_text(stored), fresh_path(spark, "device_days_csv"))
     return stored
@@ -154,7 +160,9 @@ def incremental_movement_update(spark: SparkSession, folder: str) -> DataFrame:
 # --- device-day tables -----------------------------------------------------------
 
 def sensor_day_movement(spark: SparkSession, folder: str) -> DataFrame:
-    return pipelines.sensor_day_movement(tables.measurements(spark, folder))
+    """Raw readings straight to labelled device-days; daily rows with an invalid location are set aside in a table."""
+    days, _ = pipelines.sensor_day_movement_with_quarantine(tables.measurements(spark, folder), fresh_path(spark, "daily_rows"))
+    return days
 
 
 def previous_position(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,6 +268,16 @@ def lookup_keys_to_request(spark: SparkSession, folder: str) -> DataFrame:
     return elevation.lookup_keys(tables.device_days(spark, folder), tables.elevation_cache(spark, folder))
 
 
+def elevation_requests(spark: SparkSession, folder: str, service: ElevationService | None = None) -> DataFrame:
+    """Ask once for every coordinate without an elevation and store the replies.
+
+    Without a live ``service``, the recorded replies of the folder answer.
+    """
+    service = service or RecordedReplies(tables.elevation_replies(spark, folder))
+    return request_missing(spark, tables.device_days(spark, folder), tables.elevation_cache(spark, folder), service,
+                           fresh_path(spark, "elevation_requests"))
+
+
 def height_backfill_join(spark: SparkSession, folder: str) -> DataFrame:
     lookup = elevation.cache_resolved(tables.elevation_cache(spark, folder))
     return elevation.backfill(tables.device_days(spark, folder), lookup)
@@ -335,10 +353,9 @@ def decode_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measurements_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected readings with their reason, written to a quarantine table."""
-    path = fresh_path(spark, "quarantine")
-    readings.quarantined(tables.measurements(spark, folder)).write.parquet(path)
-    return spark.read.parquet(path)
+    """Rejected readings with their reason; one pass writes them and, unchanged, all others to a table."""
+    judged = readings.with_quarantine_reason(tables.measurements(spark, folder))
+    return files.write_judged(judged, fresh_path(spark, "judged_readings"))[1].select("id", "device_id", "reason")
 
 
 def reading_dedup(spark: SparkSession, folder: str) -> DataFrame:

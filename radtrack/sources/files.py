@@ -71,6 +71,16 @@ def write_chunk_csv(rows: DataFrame, out_dir: str, single_file: bool = True) ->
     remove_staging(spark, staging)
 
 
+def write_judged(judged: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write rows and the ``reason`` that some were rejected for in one pass: (accepted rows, rejected rows).
+
+    Both are parts of the table at ``path``, so together they are all rows, each judged once.
+    """
+    judged.withColumn("accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(path)
+    stored = judged.sparkSession.read.schema(judged.schema.add("accepted", T.BooleanType())).parquet(path)
+    return stored.where("accepted").drop("accepted", "reason"), stored.where("NOT accepted").drop("accepted")
+
+
 CHUNK_FILE_SCHEMA = T.StructType([T.StructField(h, T.StringType()) for h in CHUNK_HEADERS])
 
 
