@@ -5,7 +5,8 @@ seeds of a bootstrapped search for identifiers that no format covers, such as cu
 numbers. The one or two words before an identifier are a lexical pattern ("account number"). Patterns
 and the identifiers they introduce form a graph, which Spark scores in rounds: a pattern is as good as
 the share of its uses that introduce known identifiers, and an identifier is as credible as the patterns
-that introduce it. Patterns that stay credible and have introduced enough different identifiers mark
+that introduce it. Each round reaches one step farther from the seeds, and rounds go on until no score
+changes noticeably. Patterns that stay credible and have introduced enough different identifiers mark
 all that they introduce. Everyday words before an address don't qualify, since most of their uses
 introduce nothing. That only shows in the whole corpus, so uses are counted in every text, also in those
 without any identifier.
@@ -34,8 +35,9 @@ from radtrack.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 #: Kind of the spans that a pattern found.
 FOUND_KIND = "identifier"
-ROUNDS = 3
 CREDIBLE = 0.7
+#: Rounds end when no pattern's score has changed by more than this. No score can then jump any more.
+NOTICEABLE = 0.01
 FEWEST_IDENTIFIERS = 5
 #: Bits of the filter for patterns whose uses are counted. Patterns that share a bit are counted in vain.
 FILTER_BITS = 1 << 24
@@ -195,7 +197,7 @@ def pattern_uses(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "pattern string, uses long").groupBy("pattern").agg(F.sum("uses").alias("uses"))
 
 
-def credible_patterns(spark: SparkSession, docs: DataFrame, scanned: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def credible_patterns(spark: SparkSession, docs: DataFrame, scanned: DataFrame) -> DataFrame:
     """(pattern) that mark identifiers, scored over the whole corpus from the known ones."""
     def stored(table: DataFrame) -> DataFrame:
         """Joins between stored tables can split a frequent pattern over many tasks."""
@@ -209,14 +211,16 @@ def credible_patterns(spark: SparkSession, docs: DataFrame, scanned: DataFrame,
     enough = stored(edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("different"))
                     .where(F.col("different") >= FEWEST_IDENTIFIERS))
     edges = stored(edges.join(stored(enough.join(pattern_uses(docs, enough), "pattern")), "pattern"))
-    scored = edges.withColumn("belief", F.col("known").cast("double"))
-    for _ in range(rounds):
+    scored = edges.withColumns({"belief": F.col("known").cast("double"), "before": F.lit(0.0)})
+    while True:
         patterns = stored(scored.groupBy("pattern").agg(
-            (F.sum(F.col("belief") * F.col("n")) / (F.first("uses") + 1)).alias("score")))
+            (F.sum(F.col("belief") * F.col("n")) / (F.first("uses") + 1)).alias("score"), F.first("before").alias("before")))
+        if patterns.where(F.abs(F.col("score") - F.col("before")) > NOTICEABLE).isEmpty():
+            return patterns.where(F.col("score") >= CREDIBLE).select("pattern")
+        patterns = patterns.select("pattern", F.col("score").alias("before"))
         identifiers = edges.join(patterns, "pattern").groupBy("identifier").agg(
-            F.when(F.max("known"), 1.0).otherwise(F.max("score")).alias("belief"))
-        scored = edges.join(identifiers, "identifier")
-    return patterns.where(F.col("score") >= CREDIBLE).select("pattern")
+            F.when(F.max("known"), 1.0).otherwise(F.max("before")).alias("belief"))
+        scored = edges.join(identifiers, "identifier").join(patterns, "pattern")
 
 
 def _introduced(spark: SparkSession, docs: DataFrame, scanned: DataFrame) -> DataFrame:

@@ -65,6 +65,16 @@ def test_context_finds_new_identifiers_only_after_telling_words(spark, documents
     assert pd.find_personal_data(spark, rows.where("false")).count() == 0
 
 
+def test_patterns_far_from_the_seeds_are_found(spark, documents):
+    names = ["invoice", "account", "badge", "locker", "parcel", "ticket"]
+    texts = [f"invoice m{k}@example.com" for k in range(200)]
+    # Each word introduces identifiers that the word before it introduces too, and new ones.
+    for step, name in enumerate(names):
+        texts += [f"{word} N{step}{k:05}" for k in range(100) for word in names[step:step + 2]]
+    found = pd.find_personal_data(spark, documents(texts)).collect()
+    assert all(r.spans for r in found)
+
+
 def test_everyday_words_before_addresses_mark_nothing(spark, documents):
     texts = [f"sent to m{k}@example.com" for k in range(30)] + ["sent to K4711081"]
     texts += ["a letter was sent to the office and then sent to me"] * 40
