@@ -6,7 +6,8 @@ on its own looks and on its neighbours' labels. Viterbi decoding finds the most
 lines together, and a document stays if enough of its words stand in content lines.
 
 The field is trained here on documents with a quality label, whose lines all take that label. It sees
-at most TRAINING_DOCUMENTS of them; the rules and the decoding see every line of every document.
+at most TRAINING_DOCUMENTS of them, and of a long one a stretch of TRAINING_LINES lines that begins anywhere,
+so that it also learns how documents end. The rules and the decoding see every line of every document.
 """
 
 from __future__ import annotations
@@ -178,6 +179,11 @@ class LineField:
         return cls(theta[:-4], theta[-4:].reshape(2, 2))
 
 
+def training_stretch(n_lines: int, place: int) -> slice:
+    """The lines of a document to train on: all, or a stretch whose start the number `place` decides."""
+    return slice(start := place % max(1, n_lines - TRAINING_LINES + 1), start + TRAINING_LINES)
+
+
 def train_field(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> LineField | None:
     """Train on a bounded number of documents labelled 0 or 1 in `quality`; none if a label is missing.
 
@@ -189,10 +195,12 @@ def train_field(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMEN
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             found = measure(rows.column("text"))
-            looks = [found.looks[a:min(b, a + TRAINING_LINES)].ravel() for a, b in zip(found.first, found.first[1:])]
+            looks = [found.looks[a:b][training_stretch(b - a, place)].ravel()
+                     for a, b, place in zip(found.first, found.first[1:], rows.column("place").to_pylist())]
             yield pa.record_batch({"good": rows.column("good"), "looks": pa.array(looks, pa.list_(pa.float64()))})
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", "text") \
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id") \
+        .select("good", "text", F.xxhash64("doc_id", F.lit("stretch")).alias("place")) \
         .mapInArrow(run, "good int, looks array<double>").collect()
     if len({r.good for r in rows}) < 2:
         return None

@@ -61,6 +61,22 @@ def test_decoding_finds_the_best_labels():
         assert tuple(labels[a:b]) == max(itertools.product((0, 1), repeat=b - a), key=score)
 
 
+def test_training_sees_every_part_of_long_documents():
+    assert quality.training_stretch(30, 12345) == slice(0, 200)
+    stretches = [range(1000)[quality.training_stretch(1000, place * 0x9E3779B97F4A7C15 - (1 << 62))] for place in range(300)]
+    assert all(len(s) == 200 for s in stretches)
+    assert min(s[0] for s in stretches) < 20 and max(s[-1] for s in stretches) > 980
+
+
+def test_training_learns_from_last_lines(spark, documents):
+    story = "\n".join("these are plain words of a story that goes on and on in every line" for _ in range(300))
+    junk = "\n".join("# $ % & | < > # $ %" for _ in range(3000))
+    rows = documents([(k, story if k % 2 else f"{story}\n{junk}") for k in range(40)])
+    field = quality.train_field(rows, rows.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS quality"))
+    seen = quality.measure(pa.array(["# $ % & | < > # $ %"])).looks @ field.weights
+    assert seen[0] < -1
+
+
 def test_held_out_accuracy(spark, sf_small):
     docs, labels = read_table(spark, sf_small, "documents"), read_table(spark, sf_small, "labels")
     field = quality.train_field(docs, labels.where("doc_id % 2 = 0"))
