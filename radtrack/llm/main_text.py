@@ -3,12 +3,14 @@
 Each page is parsed once into text blocks and the elements around them. Elements that say what they are
 (menus, forms, adverts, comments and the like) go at once. Class names only do so if they have no other
 meaning, and never for an article inside. For the rest, the pages of a host are merged
-into one style tree, whose nodes are paths of elements with their classes. A node's presentation is
+into one style tree, whose nodes are paths of elements with their classes. Ids and names with digits are left
+out of it, since they often name the page instead of the style. A node's presentation is
 important if its children vary from page to page, and its content if its texts do; both are entropies
 with the number of pages as base. What looks and reads the same on page after page belongs to the site,
 not to the article, and such branches are removed from each page. Copies of one page count once, since
 they say nothing about what its site repeats. Running text directly in an article
-stays even on a site that shows one article many times.
+stays even on a site that shows one article many times. So do headings and paragraphs anywhere in an article if
+text beside them stays, such as "Ingredients" in each recipe of a site.
 """
 
 from __future__ import annotations
@@ -16,8 +18,10 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +35,6 @@ LEAST_IMPORTANCE = 0.3
 #: Weight of content against presentation in a branch's importance.
 CONTENT_WEIGHT = 0.9
 
-#: Levels of the style tree. Elements nested deeper share their ancestor's node.
-DEEPEST = 40
-
 _BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody tfoot thead
     tr ul html head""".split())
@@ -72,14 +73,26 @@ def _marks(names: str) -> set[str]:
     return found
 
 
+class Block(NamedTuple):
+    """A text block, with its element's node in the style tree and that of the element around it."""
+
+    path: str
+    above: str
+    text: str
+    article: bool
+    styled: bool  # an element with a name of its own lies between it and the article
+    running: bool
+
+
 class _Page(HTMLParser):
     """Collects the text blocks of a page that no element marks as something else."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, int, bool, bool]] = []  # tag, path, whether left out, in article, styled there
-        self.blocks: list[tuple[str, str, bool, bool]] = []  # path, text, in article, styled there
+        self.blocks: list[Block] = []
         self.children: dict[str, list[str]] = {"": []}
+        self.above = {"": ""}
         self.text: list[str] = []
         self.linked = 0
         self.links = 0
@@ -90,7 +103,7 @@ class _Page(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             tag, path, _, article, styled = self._block()
-            self.blocks.append((path, text, article, styled))
+            self.blocks.append(Block(path, self.above[path], text, article, styled, tag in _RUNNING))
             self.menu.append(self.anchors if 2 * self.linked > len(text) and tag not in _RUNNING else 0)
         self.text, self.linked, self.anchors = [], 0, 0
 
@@ -131,10 +144,10 @@ class _Page(HTMLParser):
             dropped = _KEPT
         path = above
         if tag in _BLOCKS:
-            style = f"{tag}.{names}" if names else tag
-            path = f"{above}>{style}" if above.count(">") < DEEPEST else above
+            style = " ".join([tag, *(n for n in values.get("class", "").split() if not any(map(str.isdigit, n)))])
+            path = xxhash.xxh64_hexdigest(f"{above}>{style}")
             self.children.setdefault(above, []).append(style)
-            self.children.setdefault(path, [])
+            self.above[path] = above
         self.open.append((tag, path, dropped, inside, styled or article and bool(names)))
         self.links += tag == "a"
         self.anchors += tag == "a"
@@ -152,8 +165,8 @@ class _Page(HTMLParser):
                 self.linked += len(data.strip())
 
 
-def parse_page(html: str) -> tuple[list[tuple[str, str, bool, bool]], dict[str, list[str]]]:
-    """Text blocks (path, text, in article, styled there) and the child elements at each path.
+def parse_page(html: str) -> tuple[list[Block], dict[str, list[str]]]:
+    """Text blocks and the child elements at each path.
 
     If a page marks an article or a main part that holds text, only its blocks count. On other pages, a list
     of links before all other text is a menu. Later lists may be sources, so only the style tree removes them.
@@ -162,14 +175,15 @@ def parse_page(html: str) -> tuple[list[tuple[str, str, bool, bool]], dict[str,
     page.feed(_UNFINISHED.sub("", html))
     page.close()
     page._end_block()
-    inside = [b for b in page.blocks if b[2]]
+    inside = [b for b in page.blocks if b.article]
     if inside:
         return inside, page.children
     begin = next((k for k, links in enumerate(page.menu) if not links), 0)
     return page.blocks[begin if sum(page.menu[:begin]) > 1 else 0:], page.children
 
 
-_BLOCK_TYPE = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("article", pa.bool_()), ("styled", pa.bool_())]))
+_BLOCK_TYPE = pa.list_(pa.struct([("path", pa.string()), ("above", pa.string()), ("text", pa.string()), ("article", pa.bool_()),
+                                  ("styled", pa.bool_()), ("running", pa.bool_())]))
 _NODE_TYPE = pa.list_(pa.struct([("path", pa.string()), ("children", pa.string())]))
 
 
@@ -179,16 +193,16 @@ def _parse(pages: DataFrame) -> DataFrame:
             blocks, nodes = [], []
             for html in rows.column("html").to_pylist():
                 found, children = parse_page(html or "")
-                blocks.append([dict(zip(("path", "text", "article", "styled"), b)) for b in found])
-                holders = {b[0].rpartition(">")[0] for b in found}
+                blocks.append([b._asdict() for b in found])
+                holders = {b.above for b in found}
                 nodes.append([{"path": p, "children": " ".join(children.get(p, ()))} for p in sorted(holders)])
             yield pa.record_batch({"page_id": rows.column("page_id"), "url": rows.column("url"),
                                    "blocks": pa.array(blocks, _BLOCK_TYPE), "nodes": pa.array(nodes, _NODE_TYPE)})
 
     kind = pages.schema["page_id"].dataType.simpleString()
     return pages.select("page_id", "url", "html").mapInArrow(
-        run, f"page_id {kind}, url string, blocks array<struct<path:string,text:string,article:boolean,styled:boolean>>, "
-             "nodes array<struct<path:string,children:string>>") \
+        run, f"page_id {kind}, url string, blocks array<struct<path:string,above:string,text:string,article:boolean,"
+             "styled:boolean,running:boolean>>, nodes array<struct<path:string,children:string>>") \
         .withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit("")))
 
 
@@ -196,7 +210,7 @@ def site_branches(spark: SparkSession, parsed: DataFrame) -> DataFrame:
     """(host, path, pages, importance) of every branch with text, from all different pages of its host."""
     path = fresh_path(spark, "different-pages")
     parsed.select("host", F.xxhash64("blocks").alias("copy"), "nodes", F.expr(
-        "array_distinct(transform(blocks, b -> struct(b.path AS path, xxhash64(b.text) AS text)))").alias("texts")) \
+        "array_distinct(transform(blocks, b -> struct(b.path AS path, b.above AS above, xxhash64(b.text) AS text)))").alias("texts")) \
         .groupBy("host", "copy").agg(F.first("texts").alias("texts"), F.first("nodes").alias("nodes")) \
         .write.option("compression", "zstd").parquet(path)
     different = spark.read.parquet(path)
@@ -204,14 +218,14 @@ def site_branches(spark: SparkSession, parsed: DataFrame) -> DataFrame:
     # One more row for each page and path counts the pages.
     paths = different.select("host", F.explode(F.expr("array_distinct(texts.path)")).alias("path"))
     pages = paths.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"))
-    spread = texts.groupBy("host", "path", "text").agg(F.count(F.lit(1)).alias("n")) \
-        .groupBy("host", "path").agg(F.avg(F.log("n")).alias("repeat"))
+    spread = texts.groupBy("host", "path", "above", "text").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("host", "path", "above").agg(F.avg(F.log("n")).alias("repeat"))
     looks = different.select("host", F.inline("nodes")).groupBy("host", "path", "children").agg(F.count(F.lit(1)).alias("n")) \
         .groupBy("host", F.col("path").alias("above")).agg(
             F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("s")) \
         .select("host", "above", F.when(F.col("m") > 1, 1 - F.col("s") / (F.col("m") * F.log("m"))).otherwise(1.0).alias("variety"))
     content = F.when(F.col("pages") > 1, 1 - F.col("repeat") / F.log("pages")).otherwise(1.0)
-    return pages.join(spread, ["host", "path"]).withColumn("above", F.regexp_replace("path", ">[^>]*$", "")) \
+    return pages.join(spread, ["host", "path"]) \
         .join(looks, ["host", "above"], "left").select("host", "path", "pages", (
             CONTENT_WEIGHT * content + (1 - CONTENT_WEIGHT) * F.coalesce("variety", F.lit(1.0))).alias("importance"))
 
@@ -228,9 +242,10 @@ def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     low = fresh_path(spark, "branches")
     site_branches(spark, parsed).where((F.col("pages") >= FEWEST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE)) \
         .groupBy("host").agg(F.collect_list("path").alias("low")).write.parquet(low)
-    kept = F.filter("blocks", lambda b: (b["article"] & ~b["styled"])
-                    | ~F.coalesce(F.array_contains("low", b["path"]), F.lit(False)))
-    return parsed.select("page_id", "url", "host", "blocks").join(spark.read.parquet(low), "host", "left") \
+    own = F.transform("blocks", lambda b: (b["article"] & ~b["styled"]) | ~F.coalesce(F.array_contains("low", b["path"]), F.lit(False)))
+    beside = lambda k: F.coalesce(F.get("own", k - 1), F.lit(False)) | F.coalesce(F.get("own", k + 1), F.lit(False))
+    kept = F.filter("blocks", lambda b, k: F.get("own", k) | (b["article"] & b["running"] & beside(k)))
+    return parsed.select("page_id", "url", "host", "blocks").join(spark.read.parquet(low), "host", "left").withColumn("own", own) \
         .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text"))
 
 

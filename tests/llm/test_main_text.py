@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
+
 from pyspark.sql import functions as F
 
 from radtrack.llm import main_text
 
 
 def text_of(html: str) -> list[str]:
-    return [b[1] for b in main_text.parse_page(html)[0]]
+    return [b.text for b in main_text.parse_page(html)[0]]
 
 
 def test_article_without_its_surroundings():
@@ -73,3 +76,41 @@ def test_copies_of_a_page_count_once(spark):
     table = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r.page_id: r.text for r in main_text.extract_main_text(spark, table).collect()}
     assert found == {k: f"Story {k % 4}" for k in range(80)}
+
+
+def test_headings_that_repeat_on_a_site_stay_in_articles(spark):
+    page = ("<article><div class=entry-content><h2>Ingredients</h2><ul><li>{0} eggs</ul><h2>Method</h2><p>Stir {0} times.</p>"
+            "<div class=links>Follow us</div></div></article>")
+    table = spark.createDataFrame([(k, f"http://cook.example/{k}", page.format(k)) for k in range(10)], "page_id long, url string, html string")
+    found = {r.page_id: r.text.split("\n\n") for r in main_text.extract_main_text(spark, table).collect()}
+    assert found == {k: ["Ingredients", f"{k} eggs", "Method", f"Stir {k} times."] for k in range(10)}
+
+
+def test_names_of_single_pages_do_not_hide_what_repeats(spark):
+    page = "<body class='postid-{0} blog' id=page{0}><div>Welcome to our site</div><div class=text><p>Story {0}</p></div>"
+    table = spark.createDataFrame([(k, f"http://blog.example/{k}", page.format(k)) for k in range(12)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.extract_main_text(spark, table).collect()} == {k: f"Story {k}" for k in range(12)}
+
+
+def test_branch_importance_equals_a_plain_version(spark):
+    """Entropies over the different pages of a host, counted page by page."""
+    pages = [f"<body><div class=a>{'Hello' if k % 3 else 'Bye'}</div><div class=b><p>Text {k % 7}</p>{'<p>More</p>' * (k % 2)}</div>" for k in range(40)]
+    table = spark.createDataFrame([(k, "http://x.example/", html) for k, html in enumerate(pages)], "page_id long, url string, html string")
+    found = {r.path: (r.pages, r.importance) for r in main_text.site_branches(spark, main_text._parse(table)).collect()}
+    texts, looks = defaultdict(Counter), defaultdict(Counter)
+    parents = {}
+    for html in set(pages):
+        blocks, children = main_text.parse_page(html)
+        for path, above, text in {(b.path, b.above, b.text) for b in blocks}:
+            texts[path][text] += 1
+            parents[path] = above
+        for above in {b.above for b in blocks}:
+            looks[above][" ".join(children[above])] += 1
+    assert set(found) == set(texts)
+    for path, counts in texts.items():
+        n = sum(path in {b.path for b in main_text.parse_page(html)[0]} for html in set(pages))
+        content = 1 - sum(math.log(c) for c in counts.values()) / len(counts) / math.log(n)
+        shown = looks[parents[path]]
+        m = sum(shown.values())
+        variety = -sum(c / m * math.log(c / m) for c in shown.values()) / math.log(m)
+        assert found[path][0] == n and math.isclose(found[path][1], 0.9 * content + 0.1 * variety, abs_tol=1e-9)
