@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from radtrack.llm.words import slices, split_words
 from radtrack.session import fresh_path
@@ -139,6 +140,7 @@ def contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, shingle
     nothing. A repeated row gives a repeated match. Columns other than the ids and texts are ignored.
     """
     doc_type, item_type = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (items, "item_id")))
+    id_type = to_arrow_type(items.schema["item_id"].dataType)
     texts = docs.select("doc_id", "text")
 
     def searched(block: list[tuple[int, str | None]]) -> DataFrame:
@@ -149,7 +151,7 @@ def contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, shingle
             for rows in slices(batches):
                 found = list(index.search(rows.column("text")))
                 ids = rows.column("doc_id").take(pa.array([f[0] for f in found], pa.int64()))
-                yield pa.record_batch({"doc_id": ids, "item_id": pa.array([f[1] for f in found], pa.int64()),
+                yield pa.record_batch({"doc_id": ids, "item_id": pa.array([f[1] for f in found], id_type),
                                        "containment": pa.array([f[2] for f in found], pa.float64())})
 
         return texts.mapInArrow(run, f"doc_id {doc_type}, item_id {item_type}, containment double")

@@ -51,3 +51,10 @@ def test_clean_documents_stay(spark, documents):
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["2", "2", "3", "None"]
     assert decontaminate.without_contaminated(spark, rows, table.where("false")).count() == 5
     assert decontaminate.contaminated(spark, rows.where("false"), table).count() == 0
+
+
+def test_text_ids(spark):
+    item = "one two three four five six seven"
+    docs = spark.createDataFrame([("d1", f"x {item}"), ("d2", "one two")], "doc_id string, text string")
+    items = spark.createDataFrame([("item-a", item)], "item_id string, text string")
+    assert [tuple(r) for r in decontaminate.contaminated(spark, docs, items).collect()] == [("d1", "item-a", 1.0)]
