@@ -4,7 +4,8 @@ Each document keeps a segment tree over its pieces, the units that byte-level BP
 A leaf covers a few dozen pieces and knows where they begin; every node holds the tokens below it, and
 the root those of the document. An edit only changes the leaves it touches. Where a piece begins depends
 on four characters before and two after, so the edited stretch runs to the nearest leaves beyond these.
-That stretch alone is encoded, its leaves are set, and the sums above them updated.
+That stretch alone is encoded. Its pieces are shared out among its leaves, or among more leaves where an
+insertion has outgrown them, and the sums above are updated.
 """
 
 from __future__ import annotations
@@ -50,11 +51,17 @@ class CountTree:
     def total(self) -> int:
         return int(self.sums[1])
 
-    def set(self, leaf: int, end: int, count: int) -> None:
-        """Give `count` to `leaf`, nothing to the others before `end`, and update the sums above."""
+    def put(self, leaf: int, end: int, starts: np.ndarray, counts: np.ndarray) -> None:
+        """Put new leaves in place of those from `leaf` to `end`, and update the sums above."""
         size = len(self.sums) // 2
-        self.sums[size + leaf:size + end] = 0
-        self.sums[size + leaf] = count
+        if len(counts) != end - leaf:
+            old = self.sums[size:size + len(self.starts)]
+            grown = CountTree.build(np.concatenate([self.starts[:leaf], starts, self.starts[end:]]),
+                                    np.concatenate([old[:leaf], counts, old[end:]]))
+            self.starts, self.sums = grown.starts, grown.sums
+            return
+        self.starts[leaf:end] = starts
+        self.sums[size + leaf:size + end] = counts
         low, high = size + leaf, size + end - 1
         while low > 1:
             low, high = low // 2, high // 2
@@ -113,25 +120,29 @@ def apply_edits(tokenizer: Tokenizer, texts: list[str], trees: list[CountTree],
             part = "".join([*pieces, text[at:stop]])
             out += [text[done:begin], part]
             done = stop
-            moved[leaf] = begin + shift
-            shift += len(part) - (stop - begin)
-            moved[leaf + 1:end] = stop + shift
-            moved[end:] = tree.starts[end:] + shift
             parts.append((part, stop))
             ends.append(len(part))
-            places.append((k, leaf, end))
+            places.append((k, leaf, end, begin + shift))
+            shift += len(part) - (stop - begin)
+            moved[end:] = tree.starts[end:] + shift
         tree.starts = moved
         new.append("".join([*out, text[done:]]))
     if not places:
         return new, 0
     # What follows a stretch decides how white space at its end is cut, so two more characters come along.
-    whole = [part + texts[k][stop:stop + _AFTER] for (part, stop), (k, _, _) in zip(parts, places)]
+    whole = [part + texts[k][stop:stop + _AFTER] for (part, stop), (k, *_) in zip(parts, places)]
     starts, counts, _, _, first = tokenizer.piece_counts(whole)
     begin = np.concatenate([[0], np.cumsum([len(t) for t in whole])])
+    starts = np.append(starts, begin[-1])
     upto = np.concatenate([[0], np.cumsum(counts)])
-    for n, (k, leaf, end) in enumerate(places):
-        last = np.searchsorted(starts, begin[n] + ends[n])
-        trees[k].set(leaf, end, int(upto[last] - upto[first[n]]))
+    # From the last stretch to the first, so that new leaves don't move the places of the stretches to come.
+    for n, (k, leaf, end, place) in reversed(list(enumerate(places))):
+        last = int(np.searchsorted(starts, begin[n] + ends[n]))
+        pieces, leaves = last - int(first[n]), end - leaf
+        if pieces > 2 * LEAF_PIECES * leaves:
+            leaves = -(-pieces // LEAF_PIECES)
+        cuts = first[n] + np.arange(leaves + 1) * pieces // leaves
+        trees[k].put(leaf, end, place + starts[cuts[:-1]] - begin[n], np.diff(upto[cuts]))
     return new, sum(map(len, whole))
 
 

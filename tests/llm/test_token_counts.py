@@ -50,6 +50,15 @@ def test_only_the_edited_stretch_is_encoded(ranks_path):
     assert encoded < 500
 
 
+def test_a_long_insertion_is_split_into_leaves(ranks_path):
+    tokenizer = bpe.Tokenizer(bpe.read_ranks(ranks_path))
+    trees = token_counts.build_trees(tokenizer, ["short text"])
+    texts, _ = token_counts.apply_edits(tokenizer, ["short text"], trees, [[(5, 5, " and a long insertion" * 6000)]])
+    texts, encoded = token_counts.apply_edits(tokenizer, texts, trees, [[(70_000, 70_005, "new"), (90_000, 90_000, "x")]])
+    assert encoded < 1000
+    assert trees[0].total == len(tokenizer.encode(texts).ids)
+
+
 def test_masked_counts(spark, documents, ranks_path):
     """The addresses are made up for the test."""
     texts = [None, "", "plain", "mail a@b.example or 1.2.3.4, call +1 (555) 555-0100 " * 40]
