@@ -4,8 +4,8 @@ Documents and license texts are cut into words. Each pair of neighbouring words
 joins all pairs of all documents to their places in the license texts. A license that stands in a
 document leaves its hits on one diagonal: place in the document less place in the text is the same for
 all of them. Hits are counted for each diagonal. A few words put in or left out move the rest to a
-neighbouring diagonal, so neighbours are merged before the covered share of the license is verified: each of its word pairs counts
-once, however often the document repeats it.
+neighbouring diagonal, so neighbours are merged. A merged span is then verified: only as many word pairs
+count as the document holds in the order of the license, each of them once.
 
 Everything runs as DataFrame expressions. The license texts are a fixed part of this module, so they
 are sent to all tasks whatever the corpus.
@@ -21,7 +21,7 @@ from radtrack.sources.tables import read_table
 #: Names that count wherever their words stand in a row.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Openings and grants by which license texts are known when their name is missing, of at most 65 words.
+#: Openings and grants by which license texts are known when their name is missing, of at most 63 words.
 TEXTS = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
            "associated documentation files, to deal in the Software without restriction, including without limitation "
@@ -36,9 +36,9 @@ TEXTS = {
     "cc-by": "This work is licensed under a Creative Commons Attribution",
     "proprietary": "All rights reserved. No part of this publication may be reproduced",
 }
-#: Share of a license text's word pairs that must stand near one diagonal, and how far diagonals may lie apart.
+#: Share of a license text's word pairs that must stand in order, and how far apart their diagonals may lie.
 LEAST_SHARE = 0.8
-NEIGHBOURS = 4
+NEIGHBOURS = 12
 
 
 def _words(text: Column) -> Column:
@@ -61,6 +61,18 @@ def _templates(spark: SparkSession) -> DataFrame:
         .where("offset < pairs")
 
 
+#: Word pairs that `near`, the offsets found on each diagonal from `diagonal` on, holds in the order of the text.
+#: It is the length of the longest common subsequence. For each place in turn, one addition moves the bits of `free`,
+#: the offsets at which no longer sequence ends yet.
+_IN_ORDER = f"""
+pairs - bit_count(aggregate(
+    transform(sequence(0, pairs + {NEIGHBOURS} - 1), step -> aggregate(near, 0L, (bits, hit) -> bits | IF(
+        diagonal + step - hit.diagonal BETWEEN 0 AND pairs - 1,
+        hit.found & shiftleft(1L, diagonal + step - hit.diagonal), 0L))),
+    shiftleft(1L, pairs) - 1,
+    (free, found) -> (free + (free & found) | free & ~found) & shiftleft(1L, pairs) - 1))"""
+
+
 def scan_licenses(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One row for every row of `docs`: n_words, n_base, first_word, last_word, base_labels, labels, score.
 
@@ -80,19 +92,18 @@ def scan_licenses(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .agg(F.expr("bit_or(shiftleft(1L, offset))").alias("found"))
     # A name needs all its pairs on one diagonal. A text may be spread over neighbouring ones.
     diagonals = diagonals.where("template IS NULL OR NOT named OR bit_count(found) = pairs")
-    by_place = Window.partitionBy("own", "template").orderBy("diagonal")
-    apart = F.col("named") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_place) > NEIGHBOURS, F.lit(True))
-    merged = diagonals.withColumn("apart", apart.cast("int")).withColumn("match", F.sum("apart").over(by_place)) \
-        .groupBy("own", "n_words", "template", "label", "named", "pairs", "match").agg(
-            F.min("diagonal").alias("begin"), F.bit_count(F.bit_or("found")).alias("votes"))
-    share = F.col("votes") / F.col("pairs")
-    verified = merged.withColumn("share", F.when(share >= LEAST_SHARE, share))
+    neighbours = Window.partitionBy("own", "template").orderBy("diagonal").rangeBetween(0, NEIGHBOURS)
+    merged = diagonals.withColumns({"together": F.bit_count(F.bit_or("found").over(neighbours)),
+                                    "near": F.collect_list(F.struct("diagonal", "found")).over(neighbours)})
+    enough = F.col("together") >= LEAST_SHARE * F.col("pairs")
+    share = F.when(F.col("named"), 1.0).when(enough, F.expr(_IN_ORDER) / F.col("pairs"))
+    verified = merged.withColumn("share", share).withColumn("share", F.when(F.col("share") >= LEAST_SHARE, F.col("share")))
     name = F.col("named") & F.col("share").isNotNull()
     joined = lambda labels: F.array_join(F.sort_array(F.collect_set(labels)), ",")
     return verified.groupBy("own").agg(
         F.max("n_words").cast("long").alias("n_words"), F.count_if(name).alias("n_base"),
-        F.min(F.when(name, F.col("begin"))).cast("long").alias("first_word"),
-        F.max(F.when(name, F.col("begin"))).cast("long").alias("last_word"),
+        F.min(F.when(name, F.col("diagonal"))).cast("long").alias("first_word"),
+        F.max(F.when(name, F.col("diagonal"))).cast("long").alias("last_word"),
         joined(F.when(name, F.col("label"))).alias("base_labels"),
         joined(F.when(F.col("share").isNotNull(), F.col("label"))).alias("labels"),
         F.coalesce(F.max("share"), F.lit(0.0)).alias("score")).select("own.doc_id", "*").drop("own")

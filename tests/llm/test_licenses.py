@@ -46,5 +46,40 @@ def test_repeated_phrases_count_once(spark, documents):
     assert [(r.labels, r.score) for r in licenses.scan_licenses(spark, documents([text])).collect()] == [("", 0.0)]
 
 
-def test_word_pairs_of_each_text_fit_into_64_bits(spark):
-    assert licenses._templates(spark).where("pairs > 64").count() == 0
+def longest_in_order(places: dict[int, int]) -> int:
+    """Length of the longest rising run of offsets, taken in the order of their places."""
+    best = {}
+    for place in sorted(places):
+        best[place] = 1 + max((n for p, n in best.items() if places[p] < places[place]), default=0)
+    return max(best.values(), default=0)
+
+
+def test_word_pairs_must_stand_in_the_order_of_the_text(spark, documents):
+    """Shuffled pieces of a license, scored as a plain search for the longest run in order would."""
+    rng = random.Random(4)
+    words = licenses.TEXTS["cc-by"].lower().split()
+    pairs = [" ".join(p) for p in zip(words, words[1:])]
+    backwards = " x ".join(reversed(pairs))
+    texts = [backwards, " ".join(reversed(pairs)), " ".join(words)]
+    for _ in range(200):
+        cut, put = rng.randrange(1, 9), rng.randrange(4)
+        texts.append(" ".join([*words[:cut], *["x"] * put, *(words[cut:] if rng.random() < 0.7 else words[cut - 3:])]))
+    plain = []
+    for text in texts:
+        own = text.split()
+        places = {k: pairs.index(p) for k, p in enumerate(map(" ".join, zip(own, own[1:]))) if p in pairs}
+        share = longest_in_order(places) / len(pairs)
+        plain.append(share if share >= licenses.LEAST_SHARE else 0.0)
+    found = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(spark, documents(texts)).collect()}
+    assert found == {k: ("cc-by" if s else "", s) for k, s in enumerate(plain)}
+    assert plain[:3] == [0.0, 0.0, 1.0] and len(set(plain)) > 2
+
+
+def test_words_far_apart_are_no_license(spark, documents):
+    words = licenses.TEXTS["cc-by"].split()
+    scattered = " filler text here ".join(" ".join(p) for p in zip(words, words[1:]))
+    assert [r.labels for r in licenses.scan_licenses(spark, documents([scattered])).collect()] == [""]
+
+
+def test_word_pairs_of_each_text_fit_into_62_bits(spark):
+    assert licenses._templates(spark).where("pairs > 62").count() == 0
