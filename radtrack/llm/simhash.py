@@ -4,9 +4,10 @@ Fingerprints that are equal become one node first, so a group of exact copies co
 between different fingerprints are found by pigeonring filtering. The 64 bits form a ring of one
 segment more than the allowed number of differing bits. If two fingerprints are close enough, some
 segment starts a chain in which every prefix of k segments differs in at most k - 1 bits. The first
-two segments of each possible chain become a join key: the first must be equal and the second may
-differ in one bit, which one side tries out. The longer prefixes are checked next, and the full
-distance last. No pair is missed, and key groups stay small because a key covers about 26 bits.
+segments of each possible chain become a join key, and one side tries out the bits that may differ in
+them. The longer prefixes are checked next, and the full distance last. No pair is missed. A key covers
+two segments, about 26 bits. From some 25 billion fingerprints on, it covers three: then the pairs that
+meet by chance under two would cost more than the twenty times as many keys that three need.
 
 A very large family of near copies can still crowd one key. Its fingerprints are linked through the
 points halfway between them instead: two fingerprints differ in at most d bits exactly when some
@@ -32,6 +33,8 @@ from radtrack.sources.tables import read_table
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
+#: Pairs that a join compares in the time it takes to shuffle one more key.
+PAIRS_PER_KEY = 20
 #: Different fingerprints under one join key from which on they are linked through halfway points.
 CROWDED = 2000
 
@@ -61,7 +64,7 @@ def _fingerprints(texts: pa.Array, size: int) -> Iterator[int]:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every row, the fingerprint as a signed 64-bit integer.
+    """(doc_id, copy, fingerprint) of every row: a hash of the text, and the fingerprint as a signed 64-bit integer.
 
     A-Z are lower-cased. A text shorter than one shingle counts as one shingle. Texts without words,
     null ones included, have fingerprint zero. Other columns are ignored; repeated rows stay.
@@ -71,9 +74,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             found = pa.array(list(_fingerprints(rows.column("text"), shingle_words)), pa.int64())
-            yield pa.record_batch({"doc_id": rows.column("doc_id"), "fingerprint": found})
+            yield pa.record_batch({"doc_id": rows.column("doc_id"), "copy": rows.column("copy"), "fingerprint": found})
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind.simpleString()}, fingerprint long")
+    return docs.select("doc_id", F.xxhash64("text").alias("copy"), "text").mapInArrow(
+        run, f"doc_id {kind.simpleString()}, copy long, fingerprint long")
 
 
 def _signed(bits: int) -> int:
@@ -95,27 +99,40 @@ def _turned(column: str) -> str:
     return f"(shiftrightunsigned({column}, turn) | if(turn = 0, 0L, shiftleft({column}, 64 - turn)))"
 
 
-def _keys(nodes: DataFrame, max_bits: int, flips: bool) -> DataFrame:
-    """Join keys (fp, chain, turn, flip, key): one for each chain and, with `flips`, for each bit to try."""
-    depth = min(2, max_bits)
+def _flips(covered: list[int]) -> list[int]:
+    """The ways in which a key may differ: at most k - 1 bits in each prefix of k segments, as bit masks."""
+    ways = [flips for n in range(len(covered)) for flips in combinations(range(covered[0], covered[-1]), n)
+            if all(sum(bit < end for bit in flips) <= k for k, end in enumerate(covered))]
+    return [sum(1 << bit for bit in flips) for flips in ways]
+
+
+def key_segments(fingerprints: int, max_bits: int) -> int:
+    """How many segments a join key should cover, so that keys and the pairs they bring cost least together."""
+    covered = _chains(max_bits)[0][1]
+    cost = lambda n: len(_flips(covered[:n])) * (PAIRS_PER_KEY + fingerprints / 2 ** covered[n - 1])
+    return min(range(min(2, max_bits), min(3, max_bits) + 1), key=cost)
+
+
+def _keys(nodes: DataFrame, max_bits: int, segments: int, flips: bool) -> DataFrame:
+    """Join keys (fp, chain, turn, flip, key): one for each chain and, with `flips`, for each way to differ."""
     chains = []
     for k, (turn, covered) in enumerate(_chains(max_bits)):
-        width = covered[depth - 1]
-        tries = [0] + [1 << bit for bit in range(covered[0], width)] * flips
-        chains += [F.struct(F.lit(k).alias("chain"), F.lit(turn).alias("turn"),
-                            F.lit((1 << width) - 1).cast("long").alias("mask"),
-                            F.lit(flip).cast("long").alias("flip")) for flip in tries]
-    keys = nodes.select("fp", F.inline(F.array(*chains))).withColumn("key", F.expr(f"{_turned('fp')} & mask"))
-    # Of two keys that differ in one bit, the side with the zero there tries the one.
-    return keys.where("key & flip = 0").select("fp", "chain", "turn", "flip", F.expr("key | flip").alias("key"))
+        tries = _flips(covered[:segments]) if flips else [0]
+        chains.append(F.struct(F.lit(k).alias("chain"), F.lit(turn).alias("turn"),
+                               F.lit((1 << covered[segments - 1]) - 1).cast("long").alias("mask"),
+                               F.lit(np.array(tries, np.int64)).alias("tries")))
+    keys = nodes.select("fp", F.inline(F.array(*chains))) \
+        .select("fp", "chain", "turn", F.expr(f"{_turned('fp')} & mask").alias("key"), F.explode("tries").alias("flip"))
+    # Of two keys that differ, the side with a zero at the lowest of these bits tries the other's.
+    return keys.where("key & flip & -flip = 0").withColumn("key", F.expr("key ^ flip"))
 
 
-def _links_by_key(probes: DataFrame, own: DataFrame, max_bits: int) -> DataFrame:
+def _links_by_key(probes: DataFrame, own: DataFrame, max_bits: int, segments: int) -> DataFrame:
     """Pairs that meet under a key, pass the budget of every longer chain and then the full distance."""
     pairs = probes.join(own.select(F.col("fp").alias("other"), "chain", "key"), ["chain", "key"]) \
         .where("flip <> 0 OR fp < other").withColumn("x", F.expr("fp ^ other"))
     chains = _chains(max_bits)
-    for n in range(min(2, max_bits), max_bits):
+    for n in range(segments, max_bits):
         masks = ", ".join(f"{(1 << covered[n]) - 1}L" for _, covered in chains)
         pairs = pairs.where(f"bit_count({_turned('x')} & element_at(array({masks}), chain + 1)) <= {n}")
     return pairs.where(f"bit_count(x) <= {max_bits}").select("fp", "other")
@@ -135,29 +152,27 @@ def _links_by_halfway_point(nodes: DataFrame, max_bits: int) -> DataFrame:
         .where("fp <> other").distinct()
 
 
-def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS, crowded: int = CROWDED) -> DataFrame:
+def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS, crowded: int = CROWDED,
+                      segments: int | None = None) -> DataFrame:
     """Pairs of different fingerprints (column `fp`, no repeats) with at most `max_bits` differing bits.
 
     The pairs connect all such fingerprints. Under crowded keys some pairs are left to a third one's links.
+    Join keys cover `segments` segments, chosen by the number of fingerprints if not given.
     """
     if not max_bits:
         return nodes.select("fp", F.col("fp").alias("other")).limit(0)
-    own, probes = _keys(nodes, max_bits, False), _keys(nodes, max_bits, True)
+    segments = segments or key_segments(nodes.count(), max_bits)
+    own, probes = _keys(nodes, max_bits, segments, False), _keys(nodes, max_bits, segments, True)
     full = own.groupBy("chain", "key").count().where(F.col("count") > crowded).select("chain", "key")
     if full.isEmpty():
-        return _links_by_key(probes, own, max_bits)
+        return _links_by_key(probes, own, max_bits, segments)
     rest = own.join(full, ["chain", "key"], "left_anti")
     crowd = probes.join(full, ["chain", "key"], "left_semi").select("fp").distinct()
-    return _links_by_key(probes, rest, max_bits).unionByName(_links_by_halfway_point(crowd, max_bits))
-
+    return _links_by_key(probes, rest, max_bits, segments).unionByName(_links_by_halfway_point(crowd, max_bits))
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                    max_bits: int = MAX_BITS, crowded: int = CROWDED) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every row: its 64 bits in hex and its group of near duplicates.
 
-    A group is what links of at most `max_bits` differing bits connect, named by its smallest doc_id.
-    A null doc_id never names a group unless the group has no other. An empty table gives no rows.
-    """
+def _grouped(spark: SparkSession, docs: DataFrame, shingle_words: int, max_bits: int, crowded: int = CROWDED) -> DataFrame:
+    """(doc_id, copy, fingerprint, component, component_id) of every row; `copy` is a hash of its text."""
     path = fresh_path(spark, "fingerprints")
     fingerprints(docs, shingle_words).write.parquet(path)
     prints = spark.read.parquet(path)
@@ -168,8 +183,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = S
     # A join with a stored table can split a large component over many tasks.
     path = fresh_path(spark, "names")
     nodes.groupBy("component").agg(F.min("least").alias("component_id")).write.parquet(path)
-    nodes = nodes.join(spark.read.parquet(path), "component").select("fp", "component_id")
-    return prints.join(nodes, F.col("fingerprint") == F.col("fp"), "left").select(
+    nodes = nodes.join(spark.read.parquet(path), "component").select("fp", "component", "component_id")
+    return prints.join(nodes, F.col("fingerprint") == F.col("fp"), "left").drop("fp")
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                    max_bits: int = MAX_BITS, crowded: int = CROWDED) -> DataFrame:
+    """(doc_id, fingerprint, component_id) of every row: its 64 bits in hex and its group of near duplicates.
+
+    A group is what links of at most `max_bits` differing bits connect, named by its smallest doc_id.
+    A null doc_id never names a group unless the group has no other. An empty table gives no rows.
+    """
+    return _grouped(spark, docs, shingle_words, max_bits, crowded).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -177,11 +202,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, shingle_words:
                            max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest doc_id of each group, all columns unchanged.
 
-    Of rows with one doc_id, one stays. Rows without doc_id have no identity to compare and all stay.
+    Of repeated rows one stays. Different texts under one doc_id are documents of their own: each stays
+    unless its group has another. Rows without doc_id have no identity to compare and all stay.
     """
-    first = near_duplicates(spark, docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id")
-    return docs.join(first.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]) \
-        .unionByName(docs.where("doc_id IS NULL"))
+    path = fresh_path(spark, "chosen")
+    _grouped(spark, docs, shingle_words, max_bits).where("doc_id IS NOT NULL") \
+        .groupBy("component", "doc_id", "copy").agg(F.count(F.lit(1)).alias("rows")) \
+        .groupBy("component").agg(F.min(F.struct("doc_id", "copy", "rows")).alias("first")).select("first.*").write.parquet(path)
+    chosen = spark.read.parquet(path).select(F.col("doc_id").alias("own"), F.col("copy").alias("twin"), "rows")
+    same = (docs["doc_id"] == F.col("own")) & (F.xxhash64(docs["text"]) == F.col("twin"))
+    # Only texts of repeated rows are shuffled to drop the repeats.
+    once = docs.join(chosen.where("rows = 1"), same, "left_semi")
+    again = docs.join(chosen.where("rows > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(again).unionByName(docs.where("doc_id IS NULL"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,8 +51,8 @@ def test_matches_all_pairs_on_odd_texts(spark, documents):
 
 
 @pytest.mark.parametrize("bits", [0, 1, 3, 4])
-@pytest.mark.parametrize("crowded", [0, 3, 10_000])
-def test_links_connect_exactly_what_is_close(spark, bits, crowded):
+@pytest.mark.parametrize("crowded, segments", [(0, None), (3, None), (10_000, None), (10_000, 3)])
+def test_links_connect_exactly_what_is_close(spark, bits, crowded, segments):
     rng = random.Random(bits)
     near = {rng.getrandbits(64) for _ in range(12)}
     for seed in list(near):
@@ -61,7 +61,7 @@ def test_links_connect_exactly_what_is_close(spark, bits, crowded):
             near.add(seed)
     signed = [x - (1 << 64) if x >> 63 else x for x in near]
     nodes = spark.createDataFrame([(x,) for x in signed], "fp long")
-    links = simhash.fingerprint_links(nodes, bits, crowded).collect()
+    links = simhash.fingerprint_links(nodes, bits, crowded, segments and min(segments, bits)).collect()
     assert all(((a ^ b) & (1 << 64) - 1).bit_count() <= bits for a, b in links)
     group = {x: x for x in signed}
     for _ in signed:
@@ -85,6 +85,18 @@ def test_one_of_each_group_stays(spark, documents):
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "9", "None"]
 
 
+def test_keys_grow_with_the_number_of_fingerprints():
+    assert [simhash.key_segments(n, 4) for n in (0, 10**6, 10**10, 10**11, 10**12)] == [2, 2, 2, 3, 3]
+    assert [simhash.key_segments(10**12, bits) for bits in (1, 2)] == [1, 2]
+
+
+def test_different_texts_under_one_id_are_judged_by_their_own_group(spark, documents):
+    text, other = "a b c d e f g", "some other words stand in this one"
+    rows = documents([(1, text), (2, text), (2, other), (3, other), (2, other), (4, "long " * 200_000), (5, "long " * 200_000)])
+    kept = simhash.keep_one_of_each_group(spark, rows).collect()
+    assert sorted((r.doc_id, r.text[:4]) for r in kept) == [(1, text[:4]), (2, other[:4]), (4, "long")]
+
+
 def test_empty_table(spark, documents):
     rows = documents([(1, "x")]).where(F.lit(False))
     assert simhash.near_duplicates(spark, rows).count() == 0
