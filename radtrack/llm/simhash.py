@@ -172,18 +172,22 @@ def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS, crowded: int =
 
 
 def _grouped(spark: SparkSession, docs: DataFrame, shingle_words: int, max_bits: int, crowded: int = CROWDED) -> DataFrame:
-    """(doc_id, copy, fingerprint, component, component_id) of every row; `copy` is a hash of its text."""
+    """(doc_id, copy, fingerprint, head) of every row, with a hash of its text and the head of its group.
+
+    The head is the document (doc_id, copy) with the smallest doc_id, or null if the group has none.
+    """
     path = fresh_path(spark, "fingerprints")
     fingerprints(docs, shingle_words).write.parquet(path)
     prints = spark.read.parquet(path)
-    nodes = prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("least"))
+    head = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "copy"))
+    nodes = prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(head).alias("head"))
     links = fingerprint_links(nodes.select("fp"), max_bits, crowded)
     parts = connected_components(spark, links).withColumnRenamed("node", "fp")
     nodes = nodes.join(parts, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     # A join with a stored table can split a large component over many tasks.
-    path = fresh_path(spark, "names")
-    nodes.groupBy("component").agg(F.min("least").alias("component_id")).write.parquet(path)
-    nodes = nodes.join(spark.read.parquet(path), "component").select("fp", "component", "component_id")
+    path = fresh_path(spark, "heads")
+    nodes.groupBy("component").agg(F.min("head").alias("head")).write.parquet(path)
+    nodes = nodes.drop("head").join(spark.read.parquet(path), "component").select("fp", "head")
     return prints.join(nodes, F.col("fingerprint") == F.col("fp"), "left").drop("fp")
 
 
@@ -195,7 +199,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = S
     A null doc_id never names a group unless the group has no other. An empty table gives no rows.
     """
     return _grouped(spark, docs, shingle_words, max_bits, crowded).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("head.doc_id").alias("component_id"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -205,16 +210,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, shingle_words:
     Of repeated rows one stays. Different texts under one doc_id are documents of their own: each stays
     unless its group has another. Rows without doc_id have no identity to compare and all stay.
     """
-    path = fresh_path(spark, "chosen")
+    path = fresh_path(spark, "surplus")
+    leads = F.expr("head.doc_id = doc_id AND head.copy = copy")
     _grouped(spark, docs, shingle_words, max_bits).where("doc_id IS NOT NULL") \
-        .groupBy("component", "doc_id", "copy").agg(F.count(F.lit(1)).alias("rows")) \
-        .groupBy("component").agg(F.min(F.struct("doc_id", "copy", "rows")).alias("first")).select("first.*").write.parquet(path)
-    chosen = spark.read.parquet(path).select(F.col("doc_id").alias("own"), F.col("copy").alias("twin"), "rows")
+        .groupBy("doc_id", "copy", leads.alias("leads")).agg(F.count(F.lit(1)).alias("rows")) \
+        .where("NOT leads OR rows > 1").select(F.col("doc_id").alias("own"), F.col("copy").alias("twin"), "leads") \
+        .write.partitionBy("leads").parquet(path)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    surplus = spark.read.schema(f"own {kind}, twin long, leads boolean").parquet(path)
     same = (docs["doc_id"] == F.col("own")) & (F.xxhash64(docs["text"]) == F.col("twin"))
-    # Only texts of repeated rows are shuffled to drop the repeats.
-    once = docs.join(chosen.where("rows = 1"), same, "left_semi")
-    again = docs.join(chosen.where("rows > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(again).unionByName(docs.where("doc_id IS NULL"))
+    # Rows that come again leave with the others, and one of each comes back. Only their texts are shuffled for it.
+    again = docs.join(surplus.where("leads"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(surplus, same, "left_anti").unionByName(again)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
