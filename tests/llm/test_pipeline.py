@@ -27,3 +27,15 @@ def test_each_stage_takes_effect(spark, documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)
     texts = {r.doc_id: r.text for r in bpe.decode(spark, encoded, path).collect()}
     assert texts == {**good, 34: f"{say(34)} write to <email> now {say(35)}"}
+
+
+def test_empty_tables_and_null_ids(spark, documents):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    text = " ".join(f"word{k * k % 977}" for k in range(90)) + "."
+    for rows, kept in (([(None, text), (None, text), (1, text), (1, text), (2, None)], [None, None, 1]), ([], [])):
+        folder = fresh_path(spark, "corpus")
+        documents([*rows, (9, "")]).where("doc_id IS NULL OR doc_id < 9").write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+        spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+        assert sorted((r.doc_id for r in corpus_pipeline.run(spark, folder).collect()), key=str, reverse=True) == kept
