@@ -1,17 +1,14 @@
 """Device-days kept in Spark's state store while readings arrive.
 
-Two processors share the work.  ``DaySummaries`` holds the daily averages of
-one device and day and gives the day's summary whenever it changes.
 ``DeviceLabels`` holds the summarised days of one device and gives every day
 whose values or label change, since a late reading can alter the labels of days
-around its own.  Keys of the first are days, so a device that sends a large
-share of all readings is spread over many tasks; the second only sees days.
+around its own.  It only sees days, so a device that sends a large share of all
+readings is not a large share of its work.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from statistics import median
 
 import numpy as np
 import pandas as pd
@@ -25,11 +22,8 @@ from radtrack.schemas import DEVICE_DAYS
 SUMMARY = T.StructType(DEVICE_DAYS.fields[:-1])
 VALUES = [f.name for f in SUMMARY.fields[2:]]
 
-# One entry per daily average: its unit, location text and unrounded height, then the point and the values so far.
-_AVERAGES = T.StructType([
-    T.StructField("unit", T.ArrayType(T.StringType())), T.StructField("location", T.ArrayType(T.StringType())),
-    *[T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("height", "latitude", "longitude", "total")],
-    T.StructField("valued", T.ArrayType(T.LongType()))])
+# The days of one device in one entry: a list for each column.
+_DAYS = T.StructType([T.StructField(f.name, T.ArrayType(f.dataType)) for f in DEVICE_DAYS.fields[1:]])
 
 
 def _known(x):
@@ -37,47 +31,6 @@ def _known(x):
     return None if x is None or x != x else x
 
 
-def _two_decimals(x: float) -> float:
-    return float(f"{x:.2f}")
-
-
-def summarise(averages: dict[tuple, list]) -> tuple:
-    """(unit, latitude, longitude, height, average_value) of a day, from its daily averages."""
-    units = [unit for unit, _, _ in averages if unit is not None]
-    heights = [_two_decimals(height) for _, _, height in averages if height is not None]
-    means = [_two_decimals(total / valued) for _, _, total, valued in averages.values() if valued]
-    return (min(units, default=None), median(a[0] for a in averages.values()), median(a[1] for a in averages.values()),
-            median(heights) if heights else None, sum(means) / len(means) if means else None)
-
-
-class DaySummaries(StatefulProcessor):
-    """Readings with a decoded point, by device and day, to the day's summary when it changes."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.averages = handle.getValueState("averages", _AVERAGES)
-
-    def handleInputRows(self, key, rows: Iterable[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        averages: dict[tuple, list] = {}
-        if self.averages.exists():
-            for unit, location, height, *rest in zip(*self.averages.get()):
-                averages[unit, location, height] = rest
-        before = summarise(averages) if averages else None
-        for frame in rows:
-            for unit, location, height, latitude, longitude, value in frame[
-                    ["unit", "location", "height", "latitude", "longitude", "value"]].itertuples(index=False):
-                entry = averages.setdefault((_known(unit), location, _known(height)), [latitude, longitude, 0.0, 0])
-                if value == value:
-                    entry[2] += value
-                    entry[3] += 1
-        self.averages.update(tuple(map(list, zip(*((*k, *v) for k, v in averages.items())))))
-        after = summarise(averages)
-        if after != before:
-            yield pd.DataFrame([(*key, *after)], columns=SUMMARY.names)
-
-    def close(self) -> None:
-        pass
-
-
 def label_days(latitude: np.ndarray, longitude: np.ndarray, height: np.ndarray) -> list[str]:
     """Smoothed labels of one device's days in order; NaN is an unknown value."""
     moving = np.zeros(len(height), bool)
@@ -94,11 +47,11 @@ class DeviceLabels(StatefulProcessor):
     """Changed day summaries, by device, to the labelled days that change; of one day's, the latest batch counts."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.days = handle.getMapState("days", T.StructType([DEVICE_DAYS["measurement_day"]]),
-                                       T.StructType(DEVICE_DAYS.fields[2:]))
+        self.days = handle.getValueState("days", _DAYS)
 
     def handleInputRows(self, key, rows: Iterable[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        before = {day: tuple(value) for (day,), value in self.days.iterator()}
+        stored = self.days.get() if self.days.exists() else ()
+        before = {day: tuple(value) for day, *value in zip(*stored)}
         days = {day: value[:-1] for day, value in before.items()}
         for _, day, *values in sorted(row for frame in rows for row in frame[
                 ["batch_id", "measurement_day", *VALUES]].itertuples(index=False, name=None)):
@@ -106,11 +59,11 @@ class DeviceLabels(StatefulProcessor):
         order = sorted(days)
         place = lambda c: np.array([days[d][VALUES.index(c)] for d in order], float)
         labels = label_days(place("latitude"), place("longitude"), place("height"))
-        changed = [(day, (*days[day], label)) for day, label in zip(order, labels) if before.get(day) != (*days[day], label)]
-        for day, value in changed:
-            self.days.updateValue((day,), value)
+        after = [(day, *days[day], label) for day, label in zip(order, labels)]
+        changed = [(*key, *row) for row in after if before.get(row[0]) != row[1:]]
         if changed:
-            yield pd.DataFrame([(*key, day, *value) for day, value in changed], columns=DEVICE_DAYS.names)
+            self.days.update(tuple(map(list, zip(*after))))
+            yield pd.DataFrame(changed, columns=DEVICE_DAYS.names)
 
     def close(self) -> None:
         pass

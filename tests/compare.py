@@ -87,3 +87,8 @@ def assert_same_rows(got: list[tuple], want: list[tuple], **tol) -> None:
     assert len(got) == len(want), f"{len(got)} rows against {len(want)}"
     extra, missing = mismatches(got, want, **tol)
     assert not extra and not missing, f"only in result: {extra[:5]}\nonly expected: {missing[:5]}"
+
+
+def plan_text(df) -> str:
+    """The physical plan of ``df`` before it runs."""
+    return df._jdf.queryExecution().executedPlan().toString()
