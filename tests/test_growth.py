@@ -44,3 +44,23 @@ def test_days_of_a_device_are_read_and_stored_together():
     second = pd.concat(labels.handleInputRows((7,), [frame([51], 1)], None))
     assert len(first) == 50 and entry.calls == 3
     assert second["measurement_day"].tolist() == [day(51)] and len(entry.value[0]) == 51
+
+
+def test_ingest_judges_each_reading_once(spark, tmp_path, monkeypatch):
+    row = (1, 7, "cpm", "0101000000000000000000F03F0000000000000040", 1.0, dt.datetime(2015, 1, 1), 1.0, dt.datetime(2015, 1, 2))
+    bad = (2, None, *row[2:])
+    spark.createDataFrame([row, bad], MEASUREMENTS).coalesce(1).write.parquet(f"{tmp_path}/in")
+    judged, judge = spark.sparkContext.accumulator(0), readings.with_quarantine_reason
+
+    def counted(df):
+        def count(frames):
+            for frame in frames:
+                judged.add(len(frame))
+                yield frame
+        return judge(df.mapInPandas(count, df.schema))
+
+    monkeypatch.setattr(readings, "with_quarantine_reason", counted)
+    clean, rejected = streams.clean_ingest_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert [r["id"] for r in clean.read().collect()] == [1]
+    assert [(r["id"], r["reason"]) for r in rejected.read().collect()] == [(2, "no_device")]
+    assert judged.value == 2
