@@ -74,13 +74,14 @@ def colocated_ratios(device_days: DataFrame, within_m: float = SAME_PLACE_M) ->
     used = device_days.distinct().where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("unit").isNotNull()
         & _finite("average_value") & (F.col("average_value") > 0)) \
-        .select("device_id", "measurement_day", "unit", "latitude", "longitude", "height", "average_value", "status")
+        .select("device_id", "measurement_day", "unit", "latitude", "longitude", "average_value")
     pairs = near_pairs(used, within_m, differ="device_id", same=["measurement_day", "unit"])
+    # Two devices seldom match twice on a day, so matches are shuffled as they are, once, and then summarised.
     return pairs.select(
         F.col("a.device_id").alias("device_a"), F.col("b.device_id").alias("device_b"), F.col("a.unit").alias("unit"),
         F.col("a.measurement_day").alias("day"), (F.col("a.average_value") / F.col("b.average_value")).alias("ratio")) \
-        .groupBy("device_a", "device_b", "unit").agg(
-            F.count(F.lit(1)).alias("matches"), F.count_distinct("day").alias("days"), F.min("day").alias("first_day"),
+        .repartition("device_a", "device_b", "unit").groupBy("device_a", "device_b", "unit").agg(
+            F.count(F.lit(1)).alias("matches"), F.size(F.collect_set("day")).cast("long").alias("days"), F.min("day").alias("first_day"),
             F.max("day").alias("last_day"), F.median("ratio").alias("median_ratio"))
 
 

@@ -1,29 +1,27 @@
 """Pairs of rows that lie close together on the ellipsoid.
 
-Positions become Earth-centred points in a grid whose cells are as wide as the
-distance looked for.  The straight line is never longer than the way along the
-surface, so rows that are close lie in the same or in neighbouring cells, also
-near the poles and across the antimeridian.  Of each two neighbouring cells only
-one looks into the other, so no pair is met twice.
+Positions become Earth-centred points in a grid of cells a few times as wide as
+the distance looked for.  The straight line is never longer than the way along
+the surface, so whatever is close to a row lies in the cells that a box around
+its point touches, also near the poles and across the antimeridian.  Of each two
+rows one stays in its own cell and the other visits, so no pair is met twice.
 
 Where very many rows share a cell, they are dealt into slots of ``CROWD`` rows,
-and whoever looks into the cell visits every slot.  All pairs are still found,
-but a crowded cell is worked on by many tasks.
+and whoever visits the cell visits every slot.  All pairs are still found, but a
+crowded cell is worked on by many tasks.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radtrack.functions import geodesy
 
 CROWD = 1000
-_CELL = ["__cx", "__cy", "__cz"]
-# The cell itself and half of its 26 neighbours; the other half looks back.
-_AHEAD = [o for o in itertools.product((-1, 0, 1), repeat=3) if o >= (0, 0, 0)]
+# Width of a cell in distances: wider cells have fewer visitors, narrower ones fewer rows that are not near.
+CELL_WIDTH = 4
+_CELL = {"x": "__cx", "y": "__cy", "z": "__cz"}
 
 
 def with_point(df: DataFrame, name: str = "__point") -> DataFrame:
@@ -44,21 +42,19 @@ def near_pairs(rows: DataFrame, within_m: float, differ: str, same: list[str], c
     Both have equal, known values in the columns ``same`` and other values in ``differ``; a has the smaller one.
     """
     placed = with_point(rows.select(F.struct("*").alias("row"), *{*same, "latitude", "longitude"}))
-    cells = placed.select("row", "__point", *same, *[
-        F.floor(F.col(f"__point.{c}") / within_m).alias(name) for c, name in zip("xyz", _CELL)])
-    keys = [*same, *_CELL]
+    cell = lambda c, shift=0.0: F.floor((F.col(f"__point.{c}") + shift) / (CELL_WIDTH * within_m))
+    keys = [*same, *_CELL.values()]
+    cells = placed.select(*same, *[cell(c).alias(name) for c, name in _CELL.items()], F.col("row").alias("a"), F.col("__point").alias("__p"))
     crowded = cells.groupBy(*keys).count().where(F.col("count") > crowd) \
         .select(*keys, F.ceil(F.col("count") / crowd).cast("int").alias("__slots"))
     slots = F.coalesce("__slots", F.lit(1))
-    there = cells.join(crowded, keys, "left").select(
-        *keys, F.pmod(F.xxhash64("row"), slots).cast("int").alias("__slot"), F.col("row").alias("b"), F.col("__point").alias("__q"))
-    ahead = F.array(*[F.struct(*[F.lit(d).alias(c) for c, d in zip("xyz", o)]) for o in _AHEAD])
-    looks = cells.withColumn("__o", F.explode(ahead)).select(
-        "row", "__point", *same, *[(F.col(name) + F.col(f"__o.{c}")).alias(name) for c, name in zip("xyz", _CELL)],
-        (F.col("__o") == F.struct(*[F.lit(0).alias(c) for c in "xyz"])).alias("__own"))
-    here = looks.join(crowded, keys, "left").select(
-        *keys, F.explode(F.sequence(F.lit(0), slots - 1)).alias("__slot"), F.col("row").alias("a"), F.col("__point").alias("__p"), "__own")
-    a, b = F.col(f"a.{differ}"), F.col(f"b.{differ}")
-    met = here.join(there, [*keys, "__slot"]).where((a < b) | (~F.col("__own") & (a > b))) \
-        .where(surface_m(F.col("__p"), F.col("__q")) <= within_m)
-    return met.select(F.when(a < b, F.col("a")).otherwise(F.col("b")).alias("a"), F.when(a < b, F.col("b")).otherwise(F.col("a")).alias("b"))
+    here = cells.join(crowded, keys, "left").select(
+        *keys, F.pmod(F.xxhash64("a"), slots).cast("int").alias("__slot"), "a", "__p")
+    reach = within_m + 1e-6  # positions are rounded to nanometres at this distance from the centre
+    visits = placed
+    for c, name in _CELL.items():
+        visits = visits.withColumn(name, F.explode(F.sequence(cell(c, -reach), cell(c, reach))))
+    there = visits.join(crowded, keys, "left").select(
+        *keys, F.explode(F.sequence(F.lit(0), slots - 1)).alias("__slot"), F.col("row").alias("b"), F.col("__point").alias("__q"))
+    return here.join(there, [*keys, "__slot"]).where(F.col(f"a.{differ}") < F.col(f"b.{differ}")) \
+        .where(surface_m(F.col("__p"), F.col("__q")) <= within_m).select("a", "b")

@@ -64,3 +64,13 @@ def test_ingest_judges_each_reading_once(spark, tmp_path, monkeypatch):
     assert [r["id"] for r in clean.read().collect()] == [1]
     assert [(r["id"], r["reason"]) for r in rejected.read().collect()] == [(2, "no_device")]
     assert judged.value == 2
+
+
+def test_matches_are_shuffled_once(spark):
+    days = spark.createDataFrame([(d, dt.date(2015, 1, k + 1), "cpm", 50.0, 10.0, None, float(d + k), "Stationary")
+                                  for d in (1, 2, 3) for k in range(4)], DEVICE_DAYS)
+    found = levels.colocated_ratios(days)
+    assert [(r["device_a"], r["device_b"], r["matches"], r["days"]) for r in found.orderBy("device_a", "device_b").collect()] \
+        == [(1, 2, 4, 4), (1, 3, 4, 4), (2, 3, 4, 4)]
+    above_join = plan_text(found).split("Join")[0]
+    assert above_join.count("Exchange") == 1
