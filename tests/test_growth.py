@@ -74,3 +74,10 @@ def test_matches_are_shuffled_once(spark):
         == [(1, 2, 4, 4), (1, 3, 4, 4), (2, 3, 4, 4)]
     above_join = plan_text(found).split("Join")[0]
     assert above_join.count("Exchange") == 1
+
+
+def test_ties_on_upload_keep_all_columns(spark):
+    at = dt.datetime(2015, 1, 1)
+    rows = [(1, 7, "cpm", "b", None, at, 2.0, at), (1, 7, "cpm", "a", 3.0, at, None, at), (2, None, None, None, None, None, None, None)]
+    kept = readings.first_upload_per_id(spark.createDataFrame(rows, MEASUREMENTS)).orderBy("id").collect()
+    assert [tuple(r) for r in kept] == [rows[1], rows[2]]
