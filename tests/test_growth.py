@@ -76,6 +76,14 @@ def test_matches_are_shuffled_once(spark):
     assert above_join.count("Exchange") == 1
 
 
+def test_tasks_for_repeated_readings_follow_their_number(spark):
+    rows = spark.range(1000).select(F.col("id") % 400, *[F.lit(None).cast(f.dataType).alias(f.name) for f in MEASUREMENTS.fields[1:]]) \
+        .toDF(*MEASUREMENTS.names)
+    report = readings.duplicate_report(rows, rows_per_task=50)
+    assert "hashpartitioning(id" in plan_text(report) and ", 20)" in plan_text(report)
+    assert report.count() == 400 and report.agg(F.sum("copies")).first()[0] == 1000
+
+
 def test_ties_on_upload_keep_all_columns(spark):
     at = dt.datetime(2015, 1, 1)
     rows = [(1, 7, "cpm", "b", None, at, 2.0, at), (1, 7, "cpm", "a", 3.0, at, None, at), (2, None, None, None, None, None, None, None)]
