@@ -53,26 +53,32 @@ class MovementStore:
         return f"{self.root}/quarantine"
 
 
-def _extract(spark: SparkSession, store: MovementStore, rows: DataFrame, labels: list[str] | None) -> None:
-    """Write chunk files, and per range the chunk rows that can't be used, with their reason."""
+def _extract(spark: SparkSession, store: MovementStore, rows: DataFrame, labels: list[str] | None) -> DataFrame | None:
+    """Write chunk files, and per range the chunk rows that can't be used, with their reason; return the usable rows.
+
+    The files are read and their locations decoded once for both.  Without any file there are no rows to return.
+    """
     files.write_chunk_csv(rows, store.chunks)
     source = store.chunks if labels is None else files.chunk_paths(spark, store.chunks, labels)
     if not source:
-        return
+        return None
+    good, rejected = files.write_judged(movement.judged_chunk_rows(files.read_chunk_csv(spark, source)),
+                                        fresh_path(spark, "judged_chunk_rows"))
     staging = f"{store.quarantine}.new-{uuid.uuid4().hex[:8]}"
-    movement.quarantined_chunk_rows(files.read_chunk_csv(spark, source)).write.partitionBy("chunk").parquet(staging)
+    rejected.select("text.*", "reason").write.partitionBy("chunk").parquet(staging)
     written = [n for n in files.list_names(spark, staging) if n.startswith("chunk=")]
     files.replace_parts(spark, store.quarantine, {n: f"{staging}/{n}" for n in written},
                         [f"chunk={label}" for label in labels or ()])
     files.remove_staging(spark, staging)
+    return good.drop("text")
 
 
 def start_store(spark: SparkSession, measurements: DataFrame, root: str, origin=extract.ORIGIN,
                 days: int = extract.RANGE_DAYS, as_of=None) -> MovementStore:
     """Extract and label all of ``measurements`` into a new store at ``root``."""
     store = MovementStore(root.rstrip("/"))
-    _extract(spark, store, extract.daily_chunk_rows(measurements, origin, days, as_of), None)
-    buckets.write_buckets(movement.chunk_movement_days(files.read_chunk_csv(spark, store.chunks)), store.device_days)
+    good = _extract(spark, store, extract.daily_chunk_rows(measurements, origin, days, as_of), None)
+    buckets.write_buckets(movement.label_device_days(movement.device_day_summary(good)), store.device_days)
     return store
 
 
@@ -125,13 +131,16 @@ def refresh(spark: SparkSession, store: MovementStore, measurements: DataFrame,
         return spark.createDataFrame([], DEVICE_DAYS).select("*", F.col("status").alias("old_status"), F.col("status").alias("change"))
     labels = [r["chunk"] for r in ranges]
     inside = measurements.where(_within([(r["range_start"], r["range_end"]) for r in ranges]))
-    _extract(spark, store, extract.daily_chunk_rows(inside, origin, days, as_of).where(F.col("chunk").isin(labels)), labels)
+    good = _extract(spark, store, extract.daily_chunk_rows(inside, origin, days, as_of).where(F.col("chunk").isin(labels)), labels)
 
-    # The first day of a range may also have rows in the file before it.
-    earlier = [f"{r['range_start'] - dt.timedelta(days)}_to_{r['range_start']}" for r in ranges]
-    rows = movement.typed_chunk_rows(files.read_chunk_csv(spark, files.chunk_paths(spark, store.chunks, [*labels, *earlier])))
     keys = new_days.where(F.col("device_id").isNotNull()).select("device_id", "measurement_day").distinct()
-    good, _ = movement.split_valid_locations(rows.join(keys, ["device_id", "measurement_day"], "left_semi"))
+    good = good.join(keys, ["device_id", "measurement_day"], "left_semi")
+    # The first day of a range may also have rows in the file before it.
+    earlier = {f"{r['range_start'] - dt.timedelta(days)}_to_{r['range_start']}" for r in ranges}.difference(labels)
+    if untouched := files.chunk_paths(spark, store.chunks, earlier):
+        rows = movement.typed_chunk_rows(files.read_chunk_csv(spark, untouched))
+        more, _ = movement.split_valid_locations(rows.join(keys, ["device_id", "measurement_day"], "left_semi"))
+        good = good.unionByName(more.select(*good.columns))
     touched = keys.select("device_id").distinct()
     some = buckets.touched_buckets(touched.select(buckets.bucket_of("device_id").alias("bucket")))
     before = buckets.read_buckets(spark, store.device_days, some).drop("bucket").join(touched, "device_id", "left_semi")

@@ -7,7 +7,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F
 
-from radtrack.operators import levels, readings
+from radtrack.operators import levels, movement, readings
 from radtrack.schemas import DEVICE_DAYS, MEASUREMENTS
 from radtrack.streaming import jobs as streams
 from radtrack.streaming.movement_state import SUMMARY, DeviceLabels
@@ -89,3 +89,13 @@ def test_ties_on_upload_keep_all_columns(spark):
     rows = [(1, 7, "cpm", "b", None, at, 2.0, at), (1, 7, "cpm", "a", 3.0, at, None, at), (2, None, None, None, None, None, None, None)]
     kept = readings.first_upload_per_id(spark.createDataFrame(rows, MEASUREMENTS)).orderBy("id").collect()
     assert [tuple(r) for r in kept] == [rows[1], rows[2]]
+
+
+def test_code_for_chunk_rows_is_short_enough_to_compile(spark):
+    names = ["source_file", "chunk", "device_id", "unit", "location", "height", "measurement_day", "average_value"]
+    rows = spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in names])
+    plan = movement.judged_chunk_rows(rows)._jdf.queryExecution().executedPlan()
+    stages = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package").codegenStringSeq(plan)
+    # The JVM never compiles methods of more than 8,000 bytes, but interprets them for each row.
+    sizes = [stages.apply(k)._3().maxMethodCodeSize() for k in range(stages.size())]
+    assert sizes and max(sizes) < 8000
