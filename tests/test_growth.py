@@ -99,3 +99,12 @@ def test_code_for_chunk_rows_is_short_enough_to_compile(spark):
     # The JVM never compiles methods of more than 8,000 bytes, but interprets them for each row.
     sizes = [stages.apply(k)._3().maxMethodCodeSize() for k in range(stages.size())]
     assert sizes and max(sizes) < 8000
+
+
+def test_tasks_for_newest_versions_follow_their_number(spark, tmp_path):
+    log = streams.BatchLog(spark, f"{tmp_path}/log", streams.QUARANTINE_SCHEMA)
+    for batch in range(2):
+        log.write(spark.range(500).select("id", F.lit(batch).cast("long").alias("device_id"), F.lit("x").alias("reason")), batch)
+    newest = log.latest(["id"], rows_per_task=50)
+    assert "hashpartitioning(id" in plan_text(newest) and ", 20)" in plan_text(newest)
+    assert newest.count() == 500 and [r[0] for r in newest.select("device_id").distinct().collect()] == [1]
